@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import traffic
+from shoplens.operators import sales, traffic
 from shoplens.sources.readers import read_feed
 
 
@@ -79,3 +79,79 @@ def bounce_rate_by_landing_page(spark: SparkSession, tables_dir: str) -> DataFra
 def top_sessions_by_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 sessions with the most pageviews."""
     return traffic.top_sessions_by_pageviews(_feed(spark, tables_dir, "website_pageviews"))
+
+
+# --- sales -------------------------------------------------------------------
+
+
+def order_lines_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with product name and refund amount."""
+    return sales.order_lines_with_refunds(
+        _feed(spark, tables_dir, "shop_orders"),
+        _feed(spark, tables_dir, "order_items"),
+        _feed(spark, tables_dir, "products"),
+        _feed(spark, tables_dir, "order_item_refunds"),
+    )
+
+
+def high_value_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users spending over $90 and users refunded over $40."""
+    return sales.high_value_customers(
+        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_item_refunds")
+    )
+
+
+def product_revenue_margin_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and margin of the four products, with totals."""
+    return sales.product_revenue_margin(_feed(spark, tables_dir, "order_items"))
+
+
+def product_refund_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly refund rates per product in the second halves of 2013 and 2014."""
+    return sales.product_refund_rates(
+        _feed(spark, tables_dir, "order_items"), _feed(spark, tables_dir, "order_item_refunds")
+    )
+
+
+def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders after 2014-12-05 with each cross-sell line."""
+    return sales.cross_sell_pairs(
+        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items")
+    )
+
+
+def cross_sell_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-sell counts and rates per primary product after 2014-12-05."""
+    return sales.cross_sell_matrix(cross_sell_pairs(spark, tables_dir))
+
+
+def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order with lines, margin, refunds and net revenue."""
+    return sales.order_facts(
+        _feed(spark, tables_dir, "shop_orders"),
+        _feed(spark, tables_dir, "order_items"),
+        _feed(spark, tables_dir, "order_item_refunds"),
+    )
+
+
+def product_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and month of sale: lines, revenue, margin and refunds."""
+    return sales.product_monthly_kpis(
+        _feed(spark, tables_dir, "order_items"),
+        _feed(spark, tables_dir, "order_item_refunds"),
+        _feed(spark, tables_dir, "products"),
+    )
+
+
+def customer_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: orders, spend, refunds, net spend and visits."""
+    return sales.customer_value_summary(
+        _feed(spark, tables_dir, "shop_orders"),
+        _feed(spark, tables_dir, "order_item_refunds"),
+        _feed(spark, tables_dir, "website_sessions"),
+    )
+
+
+def cross_sell_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of product pairs bought together."""
+    return sales.cross_sell_pair_affinity(_feed(spark, tables_dir, "order_items"))
