@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import sales, traffic
+from shoplens.operators import documents, sales, traffic
 from shoplens.sources.readers import read_feed
 
 
@@ -155,3 +155,70 @@ def customer_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_sell_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support, confidence and lift of product pairs bought together."""
     return sales.cross_sell_pair_affinity(_feed(spark, tables_dir, "order_items"))
+
+
+# --- document views ----------------------------------------------------------
+
+
+def orders_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders from 2012-03-19 up to, not including, 2012-03-25."""
+    return documents.orders_between(_feed(spark, tables_dir, "shop_orders"))
+
+
+def distinct_utm_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All distinct traffic sources, NULL included."""
+    return documents.distinct_values(_feed(spark, tables_dir, "website_sessions"), "utm_source")
+
+
+def orders_for_primary_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose primary product is 1 or 2."""
+    return documents.orders_for_products(_feed(spark, tables_dir, "shop_orders"))
+
+
+def product_order_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, price and cost of the orders of primary product 4."""
+    return documents.order_costs(_feed(spark, tables_dir, "shop_orders"))
+
+
+def desktop_gsearch_nonbrand_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Desktop sessions from gsearch nonbrand ads."""
+    return documents.segment_sessions(_feed(spark, tables_dir, "website_sessions"))
+
+
+def basket_size_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of product-1 orders by number of items."""
+    return documents.revenue_by_basket_size(_feed(spark, tables_dir, "shop_orders"))
+
+
+def products_with_related_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product with the nested list of its orders."""
+    return documents.products_with_orders(
+        _feed(spark, tables_dir, "products"), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
+def orders_by_primary_product_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per primary product from 2012-03-20 on."""
+    return documents.orders_by_primary_product(_feed(spark, tables_dir, "shop_orders"))
+
+
+def product_margin_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and margin per product, highest margin first."""
+    return documents.product_margin_ranking(_feed(spark, tables_dir, "order_items"))
+
+
+def sessions_by_utm_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per traffic source, largest first."""
+    return documents.sessions_by_source(_feed(spark, tables_dir, "website_sessions"))
+
+
+def order_price_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order prices before and after a 10% discount above $48."""
+    return documents.conditional_discount(_feed(spark, tables_dir, "shop_orders"))
+
+
+def order_item_primary_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the primary flags of all its lines, nested."""
+    return documents.order_item_flags(
+        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items")
+    )
