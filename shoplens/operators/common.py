@@ -15,11 +15,19 @@ PAGEVIEW = "website_pageview_id"
 
 
 def unique(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; repeated deliveries are exact copies.
+    """One row per ``key``: repeated deliveries are exact copies of a row,
+    so whole-row ``distinct`` over the projected columns keeps one per key.
 
-    Apply row filters *before* this, so that they reach the Parquet scan.
+    A whole-row distinct is a hash aggregate with no buffers (fast), where
+    ``dropDuplicates([key])`` needs ``first()`` buffers for the other
+    columns and falls back to a sort-based aggregate.  Copies collapse in
+    the map-side partial aggregate, so a much-repeated row never moves in
+    bulk.  Project and filter *before* calling this, so that both reach the
+    Parquet scan.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key!r} is not a column of the frame")
+    return df.distinct()
 
 
 def session_orders(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (
@@ -31,13 +31,14 @@ from shoplens.operators.common import (
 )
 
 
-def _sessions_with_orders(sessions: DataFrame, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct sessions with their order count and revenue (0 if none).
+def _sessions_with_orders(sessions: DataFrame, orders: DataFrame, attributes: Sequence[Column]) -> DataFrame:
+    """Distinct sessions, reduced to derived ``attributes`` (periods,
+    channel flags...), with their order count and revenue (0 if none).
 
-    Both sides end up hash-partitioned on the session id, so the join adds
-    no shuffle of its own.
+    The attributes are computed before the de-duplication, so long text
+    such as referers never enters a shuffle.
     """
-    s = unique(sessions.select(SESSION, *columns), SESSION)
+    s = unique(sessions.select(SESSION, *attributes), SESSION)
     return (
         s.join(session_orders(orders), SESSION, "left")
         .withColumn("orders", F.coalesce("orders", F.lit(0).cast("bigint")))
@@ -72,31 +73,28 @@ def channel_conversion(
     ``<channel>_conv_rate`` is distinct orders of the channel's sessions
     over those sessions, NULL when the channel has no session.
     """
-    s = _sessions_with_orders(
-        sessions, orders, ["created_at", "utm_source", "utm_campaign", "http_referer"]
-    )
-    periods = period_columns(grain)
+    flags = [channel_predicate(name).alias(f"__{name}") for name in channels]
+    s = _sessions_with_orders(sessions, orders, [*period_columns(grain), *flags])
     aggs = []
     for name in channels:
-        in_channel = channel_predicate(name)
+        in_channel = F.col(f"__{name}")
         aggs.append(
             ratio(
                 F.sum(F.when(in_channel, F.col("orders"))),
                 F.count(F.when(in_channel, F.lit(1))),
             ).alias(f"{name}_conv_rate")
         )
-    return s.groupBy(*periods).agg(*aggs).orderBy(*period_names(grain))
+    return s.groupBy(*period_names(grain)).agg(*aggs).orderBy(*period_names(grain))
 
 
 def growth_trend(sessions: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
     """Volume and efficiency over the life of the business, by the
     session's month (or quarter): sessions, orders, conversion rate,
     revenue per order and per session."""
-    s = _sessions_with_orders(sessions, orders, ["created_at"])
-    periods = period_columns(grain)
+    s = _sessions_with_orders(sessions, orders, period_columns(grain))
     keys = period_names(grain)
     return (
-        s.groupBy(*periods)
+        s.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("sessions"),
             F.sum("orders").alias("orders"),
@@ -175,8 +173,7 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
     ignored."""
     s = unique(
         sessions.select(
-            SESSION, "created_at", "user_id", "device_type",
-            "utm_source", "utm_campaign", "http_referer",
+            SESSION, "created_at", "user_id", "device_type", first_channel().alias("channel")
         ),
         SESSION,
     )
@@ -189,7 +186,7 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
             "created_at",
             "user_id",
             "device_type",
-            first_channel().alias("channel"),
+            "channel",
             F.coalesce("pageviews", F.lit(0).cast("bigint")).alias("pageviews"),
             "landing_page",
             "exit_page",
@@ -203,10 +200,10 @@ def channel_monthly_kpis(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month and channel (first match, else 'other'): sessions, orders,
     revenue, conversion rate and revenue per session."""
     s = _sessions_with_orders(
-        sessions, orders, ["created_at", "utm_source", "utm_campaign", "http_referer"]
+        sessions, orders, [*period_columns("month"), first_channel().alias("channel")]
     )
     return (
-        s.groupBy(*period_columns("month"), first_channel().alias("channel"))
+        s.groupBy("year", "month", "channel")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
             F.sum("orders").alias("orders"),
@@ -228,11 +225,11 @@ def channel_monthly_kpis(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def bounce_rate_by_landing_page(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Monthly sessions and one-page (bounced) sessions per landing page,
     for sessions with at least one pageview."""
-    s = unique(sessions.select(SESSION, "created_at"), SESSION)
+    s = unique(sessions.select(SESSION, *period_columns("month")), SESSION)
     pv = session_pageview_stats(pageviews).select(SESSION, "pageviews", "landing_page")
     return (
         s.join(pv, SESSION, "inner")
-        .groupBy(*period_columns("month"), "landing_page")
+        .groupBy("year", "month", "landing_page")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
             F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import documents, sales, traffic
+from shoplens.operators import documents, experiments, funnels, sales, traffic
 from shoplens.sources.readers import read_feed
 
 
@@ -222,3 +222,107 @@ def order_item_primary_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.order_item_flags(
         _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items")
     )
+
+
+# --- experiments -------------------------------------------------------------
+
+
+def billing_variant_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and revenue per view of the old and new billing pages."""
+    return experiments.variant_revenue(
+        _feed(spark, tables_dir, "website_pageviews"), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
+def billing_variant_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing-page views from 2012-10-27 to 2012-11-27."""
+    return experiments.variant_traffic(_feed(spark, tables_dir, "website_pageviews"))
+
+
+def billing_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue lift of the new billing page and its value over a month."""
+    return experiments.variant_lift_value(
+        billing_variant_revenue(spark, tables_dir), billing_variant_traffic(spark, tables_dir)
+    )
+
+
+def first_lander_pageview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First pageview of the new landing page."""
+    return experiments.first_variant_pageview(_feed(spark, tables_dir, "website_pageviews"))
+
+
+def lander_test_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing page of each gsearch nonbrand session in the landing-page test."""
+    pageviews = _feed(spark, tables_dir, "website_pageviews")
+    return experiments.session_landing_pages(
+        _feed(spark, tables_dir, "website_sessions"),
+        pageviews,
+        experiments.first_variant_pageview(pageviews),
+    )
+
+
+def landing_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, orders and conversion per landing page of the test."""
+    return experiments.landing_page_conversion(
+        lander_test_landing_pages(spark, tables_dir), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
+def last_home_control_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest gsearch nonbrand session before 2012-11-27 that saw /home."""
+    return experiments.last_control_session(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+    )
+
+
+def sessions_since_lander_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gsearch nonbrand sessions after the last one sent to /home."""
+    return experiments.sessions_since_test(
+        _feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
+    )
+
+
+def lander_test_incremental_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extra orders from the new landing page since the test."""
+    return experiments.incremental_orders(
+        landing_page_conversion(spark, tables_dir), sessions_since_lander_test(spark, tables_dir)
+    )
+
+
+def lander_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-proportion z-test of the landing-page test."""
+    return experiments.two_proportion_test(
+        lander_test_landing_pages(spark, tables_dir), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
+# --- funnels -----------------------------------------------------------------
+
+
+def lander_funnel_pageview_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel-page flags of each pageview of the landing-page test."""
+    return funnels.pageview_step_flags(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+    )
+
+
+def lander_funnel_session_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel pages each test session reached."""
+    return funnels.session_funnel_flags(lander_funnel_pageview_flags(spark, tables_dir))
+
+
+def lander_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions reaching each funnel step, by entry page."""
+    return funnels.funnel_counts(lander_funnel_session_flags(spark, tables_dir))
+
+
+def lander_funnel_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step-to-step click rates of the test funnel."""
+    return funnels.funnel_click_rates(lander_funnel_counts(spark, tables_dir))
+
+
+def ordered_funnel_by_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ordered funnel per landing page."""
+    return funnels.ordered_funnel_by_landing_page(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+    )
