@@ -185,3 +185,165 @@ def ordered_step_state(pageviews: DataFrame, step: Column, n_steps: int, rows_pe
             F.aggregate("fs", F.lit(0), lambda state, c: F.element_at(c["f"], state + 1)).alias("reached"),
         )
     )
+
+
+def _state(url: Column) -> Column:
+    """State key of a URL: ``'u' + url``, or ``'n'`` for a NULL URL."""
+    return F.when(url.isNull(), F.lit("n")).otherwise(F.concat(F.lit("u"), url))
+
+
+EXIT_STATE = "x"
+
+
+def absorption_probability(
+    transitions: DataFrame,
+    target_state: str,
+    work_dir: str,
+    exit_state: str = EXIT_STATE,
+    tolerance: float = 1e-10,
+    max_rounds: int = 64,
+) -> DataFrame:
+    """Probability of reaching ``target_state`` before ``exit_state`` from
+    every other state of a Markov chain given by transition counts
+    ``(src, dst, n)``.  Both named states absorb.
+
+    With self-loops folded in, h = J h + c where J(u, v) = P(u, v) / (1 -
+    P(u, u)) over transient v != u and c(u) = P(u, target) / (1 - P(u, u)).
+    The series sum J^i c is summed by repeated squaring on the *core*
+    (states that some transient state leads to): x_2k = x_k + J^k x_k and
+    J^2k = J^k J^k, so round r covers 2^r steps.  States nothing leads to
+    (landing-only variants) need one last pass.
+
+    Each round is a join and an aggregation whose result (J^k and x_k in
+    one table) is written under ``work_dir`` and read back, which cuts the
+    lineage; it stops once every row of J^k sums below ``tolerance``.
+    Returns ``(state, h)`` for every source state, ``h = 1`` for the
+    target.
+    """
+    spark = transitions.sparkSession
+    counts = transitions.groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    totals = counts.groupBy("src").agg(F.sum("n").alias("total"))
+    probs = counts.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("p"))
+    transient = probs.where(F.col("src") != F.lit(target_state))
+    per_src = transient.groupBy("src").agg(
+        F.sum(F.when(F.col("dst") == F.col("src"), F.col("p")).otherwise(F.lit(0.0))).alias("stay"),
+        F.sum(F.when(F.col("dst") == F.lit(target_state), F.col("p")).otherwise(F.lit(0.0))).alias("hit"),
+    )
+    base = per_src.select(
+        "src",
+        F.lit(None).cast("string").alias("dst"),
+        (F.col("hit") / (F.lit(1.0) - F.col("stay"))).alias("w"),
+    )
+    edges = (
+        transient.where(
+            (F.col("dst") != F.col("src"))
+            & (F.col("dst") != F.lit(target_state))
+            & (F.col("dst") != F.lit(exit_state))
+        )
+        .join(per_src.select("src", "stay"), "src")
+        .select("src", "dst", (F.col("p") / (F.lit(1.0) - F.col("stay"))).alias("w"))
+    )
+    # Rows with dst NULL hold c (and later x); the others hold J.
+    path = f"{work_dir.rstrip('/')}/chain"
+    edges.unionByName(base).write.mode("errorifexists").parquet(path)
+    chain = spark.read.parquet(path)
+    j = chain.where(F.col("dst").isNotNull())
+    c = chain.where(F.col("dst").isNull()).select("src", F.col("w").alias("c"))
+    core = j.select(F.col("dst").alias("src")).distinct()
+    state = chain.join(core, "src", "left_semi")
+    for r in range(max_rounds):
+        a = state.where(F.col("dst").isNotNull())
+        x = state.where(F.col("dst").isNull()).select("src", F.col("w").alias("x"))
+        step = (
+            a.join(x.select(F.col("src").alias("dst"), F.col("x").alias("xv")), "dst")
+            .groupBy("src")
+            .agg(F.sum(F.col("w") * F.col("xv")).alias("ax"))
+        )
+        x_next = x.join(step, "src", "left").select(
+            "src",
+            F.lit(None).cast("string").alias("dst"),
+            (F.col("x") + F.coalesce("ax", F.lit(0.0))).alias("w"),
+        )
+        left = a.select("src", F.col("dst").alias("mid"), F.col("w").alias("w1"))
+        right = a.select(F.col("src").alias("mid"), "dst", F.col("w").alias("w2"))
+        a_next = (
+            left.join(right, "mid")
+            .groupBy("src", "dst")
+            .agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
+            .where(F.col("w") > F.lit(0.0))
+        )
+        round_path = f"{path}-round-{r}"
+        a_next.unionByName(x_next).write.mode("errorifexists").parquet(round_path)
+        state = spark.read.parquet(round_path)
+        worst = (
+            state.where(F.col("dst").isNotNull())
+            .groupBy("src")
+            .agg(F.sum("w").alias("rowsum"))
+            .agg(F.max("rowsum"))
+            .first()[0]
+        )
+        if worst is None or worst < tolerance:
+            break
+    h_core = state.where(F.col("dst").isNull()).select(F.col("src").alias("dst"), F.col("w").alias("hv"))
+    through = j.join(h_core, "dst").groupBy("src").agg(F.sum(F.col("w") * F.col("hv")).alias("jh"))
+    h = c.join(through, "src", "left").select(
+        "src", (F.col("c") + F.coalesce("jh", F.lit(0.0))).alias("h")
+    )
+    target = probs.where(F.col("src") == F.lit(target_state)).select("src").distinct()
+    return h.unionByName(target.select("src", F.lit(1.0).alias("h"))).withColumnRenamed("src", "state")
+
+
+def page_conversion_probability(
+    pageviews: DataFrame,
+    work_dir: str,
+    target_url: str = "/thank-you-for-your-order",
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Probability that a visitor on each page eventually reaches the
+    target page, from observed page-to-page transitions (the last page of a
+    session leads to exit).  One row per URL seen, with its distinct
+    pageviews.  ``work_dir`` is a fresh shared folder for the solver's
+    intermediate tables."""
+    steps = session_transitions(pageviews, exits=True, rows_per_chunk=rows_per_chunk)
+    transitions = steps.groupBy(
+        _state(F.col("from_url")).alias("src"),
+        F.when(F.col("to_exit"), F.lit(EXIT_STATE)).otherwise(_state(F.col("to_url"))).alias("dst"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    h = absorption_probability(transitions, "u" + target_url, work_dir)
+    visits = (
+        pageviews.select(PAGEVIEW, "pageview_url")
+        .distinct()
+        .groupBy(_state(F.col("pageview_url")).alias("state"))
+        .agg(F.first("pageview_url").alias("pageview_url"), F.count(F.lit(1)).alias("visits"))
+    )
+    return visits.join(h, "state", "left").select(
+        "pageview_url", "visits", F.col("h").alias("conversion_probability")
+    )
+
+
+# --- Reference SQL (DuckDB) over the raw feeds, as tests of the reports ------
+# Plain window-function forms; they gather each session whole, which the
+# chunked Spark plans above avoid.
+
+PAGE_TRANSITION_COUNTS_SQL = """
+WITH pv AS (SELECT DISTINCT * FROM website_pageviews),
+     t AS (SELECT website_session_id, pageview_url AS from_url,
+                  lead(pageview_url) OVER w AS to_url,
+                  lead(website_pageview_id) OVER w AS next_id
+           FROM pv
+           WINDOW w AS (PARTITION BY website_session_id ORDER BY website_pageview_id))
+SELECT from_url, to_url,
+       CAST(COUNT(*) AS BIGINT) AS transitions,
+       CAST(COUNT(DISTINCT website_session_id) AS BIGINT) AS sessions
+FROM t WHERE next_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SESSION_PATHS_SQL = """
+WITH pv AS (SELECT DISTINCT * FROM website_pageviews)
+SELECT website_session_id,
+       CAST(COUNT(*) AS BIGINT) AS pageviews,
+       MIN(created_at) AS first_seen, MAX(created_at) AS last_seen,
+       list(pageview_url ORDER BY website_pageview_id) AS path
+FROM pv GROUP BY 1
+"""

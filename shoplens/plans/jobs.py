@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import documents, experiments, funnels, sales, traffic
-from shoplens.sources.readers import read_feed
+from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
+from shoplens.sources.readers import new_run_dir, read_feed
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -326,3 +326,23 @@ def ordered_funnel_by_landing_page(spark: SparkSession, tables_dir: str) -> Data
     return funnels.ordered_funnel_by_landing_page(
         _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
     )
+
+
+# --- click paths -------------------------------------------------------------
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's click path as an ordered list of URLs."""
+    return paths.session_paths(_feed(spark, tables_dir, "website_pageviews"))
+
+
+def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct page-to-page transitions within sessions."""
+    return paths.page_transition_counts(_feed(spark, tables_dir, "website_pageviews"))
+
+
+def page_conversion_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of reaching the thank-you page from each page."""
+    return paths.page_conversion_probability(
+        _feed(spark, tables_dir, "website_pageviews"), new_run_dir(spark, "page_conversion_probability")
+    )

@@ -9,7 +9,6 @@ lands whole in one task.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,9 +102,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under ``work_root``."""
-    path = f"{work_root(spark).rstrip('/')}/shoplens/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark).rstrip('/')}/shoplens/{job}/{uuid.uuid4().hex}"
