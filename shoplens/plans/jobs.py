@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
+from shoplens.sources import layout, loading, merge
 from shoplens.sources.readers import new_run_dir, read_feed
 
 
@@ -346,3 +347,74 @@ def page_conversion_probability(spark: SparkSession, tables_dir: str) -> DataFra
     return paths.page_conversion_probability(
         _feed(spark, tables_dir, "website_pageviews"), new_run_dir(spark, "page_conversion_probability")
     )
+
+
+# --- loading and table layout -----------------------------------------------
+
+
+def load_website_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sessions table, one row per session."""
+    return loading.load_website_sessions(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+def load_website_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean pageviews table; hits of unknown sessions quarantined."""
+    return loading.load_website_pageviews(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+def load_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders table, one row per order."""
+    return loading.load_shop_orders(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+def load_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean order lines table; lines of unknown orders quarantined."""
+    return loading.load_order_items(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+def load_order_item_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean refunds table; refunds without a matching line quarantined."""
+    return loading.load_order_item_refunds(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all six feeds; rows read, written and quarantined per table."""
+    return loading.load_shop_tables(spark, tables_dir, new_run_dir(spark, "load"))
+
+
+# Pageviews per bucket file; the bucket count follows the table's size.
+ROWS_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 4096
+
+
+def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write pageviews, and sessions with the same clustering, bucketed on
+    the session id and partitioned by month; returns the pageviews table
+    as read back."""
+    out = new_run_dir(spark, "clustered")
+    pageviews = _feed(spark, tables_dir, "website_pageviews").distinct()
+    rows = pageviews.count()
+    buckets = max(1, min(MAX_BUCKETS, rows // ROWS_PER_BUCKET + 1))
+    sessions = _feed(spark, tables_dir, "website_sessions").distinct()
+    layout.write_clustered(
+        sessions, f"{out}/website_sessions", "website_session_id", buckets, "created_at"
+    )
+    table = layout.write_clustered(
+        pageviews,
+        f"{out}/website_pageviews",
+        "website_session_id",
+        buckets,
+        "created_at",
+        sort_cols=("website_pageview_id",),
+    )
+    return table.select("website_pageview_id", "created_at", "website_session_id", "pageview_url")
+
+
+def merge_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the order feed into an empty orders table, then apply the
+    same delivery again (a no-op); returns the table."""
+    target = new_run_dir(spark, "orders_table")
+    delivery = _feed(spark, tables_dir, "shop_orders")
+    merge.merge_orders(spark, target, delivery)
+    merge.merge_orders(spark, target, delivery)
+    return merge.read_orders_table(spark, target)
