@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
 from shoplens.sources import layout, loading, merge
 from shoplens.sources.readers import new_run_dir, read_feed
+from shoplens.streaming import feeds
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -418,3 +419,58 @@ def merge_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge.merge_orders(spark, target, delivery)
     merge.merge_orders(spark, target, delivery)
     return merge.read_orders_table(spark, target)
+
+
+# --- streaming ---------------------------------------------------------------
+# The feeds of a folder are read as streams (each file name is its feed's
+# name) and processed to the end; targets and checkpoints go to a fresh run
+# folder, so running the stream again there would only pick up new files.
+
+
+def _stream(spark: SparkSession, tables_dir: str, job, feed_names: tuple[str, ...], name: str) -> DataFrame:
+    run = new_run_dir(spark, name)
+    return job(
+        spark,
+        {feed: tables_dir for feed in feed_names},
+        f"{run}/table",
+        f"{run}/checkpoint",
+        file_globs={feed: f"{feed}.parquet" for feed in feed_names},
+    )
+
+
+def stream_sessions_by_channel_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live new sessions per hour and channel."""
+    return _stream(
+        spark, tables_dir, feeds.sessions_by_channel_hourly, ("website_sessions",),
+        "stream_sessions_by_channel_hourly",
+    )
+
+
+def stream_orders_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live daily orders, items, revenue and margin."""
+    return _stream(
+        spark, tables_dir, feeds.orders_revenue_daily, ("shop_orders",), "stream_orders_revenue_daily"
+    )
+
+
+def stream_daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live daily conversion per channel from the session and order feeds."""
+    return _stream(
+        spark, tables_dir, feeds.daily_conversion, ("website_sessions", "shop_orders"),
+        "stream_daily_conversion",
+    )
+
+
+def stream_pageviews_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each distinct pageview once to a table."""
+    return _stream(
+        spark, tables_dir, feeds.pageviews_to_table, ("website_pageviews",), "stream_pageviews_to_table"
+    )
+
+
+def incremental_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session facts maintained from the three feeds as streams."""
+    return _stream(
+        spark, tables_dir, feeds.session_facts_table,
+        ("website_sessions", "website_pageviews", "shop_orders"), "incremental_session_facts",
+    )
