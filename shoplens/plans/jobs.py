@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
+from shoplens.operators import (
+    documents,
+    experiments,
+    funnels,
+    models,
+    paths,
+    quality,
+    sales,
+    sketches,
+    traffic,
+)
 from shoplens.sources import layout, loading, merge
 from shoplens.sources.readers import new_run_dir, read_feed
 from shoplens.streaming import feeds
@@ -474,3 +484,53 @@ def incremental_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, tables_dir, feeds.session_facts_table,
         ("website_sessions", "website_pageviews", "shop_orders"), "incremental_session_facts",
     )
+
+
+# --- sketches, quality and models -------------------------------------------
+
+
+def approx_distinct_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sessions and estimated distinct visitors."""
+    return sketches.approx_distinct_users_by_month(_feed(spark, tables_dir, "website_sessions"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per product."""
+    return sketches.approx_order_value_quantiles(_feed(spark, tables_dir, "shop_orders"))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct ids, repeats and orphans per feed."""
+    return quality.data_quality_report(
+        *[_feed(spark, tables_dir, name) for name in loading.FEEDS]
+    )
+
+
+def session_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned probability that a session places an order."""
+    return models.session_conversion_model(
+        _feed(spark, tables_dir, "website_sessions"),
+        _feed(spark, tables_dir, "website_pageviews"),
+        _feed(spark, tables_dir, "shop_orders"),
+    )
+
+
+def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned probability that an order line is refunded."""
+    return models.refund_risk_model(
+        _feed(spark, tables_dir, "order_items"), _feed(spark, tables_dir, "order_item_refunds")
+    )
+
+
+def customer_rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers segmented by recency, frequency and value."""
+    return models.customer_rfm_clusters(
+        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_item_refunds")
+    )
+
+
+def forecast_monthly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three months of sessions and orders per channel."""
+    return models.forecast_monthly_sessions(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+    )
