@@ -159,7 +159,9 @@ def last_control_session(
     """Highest segment session id, created before ``before``, that viewed
     the control page at any point (a session id, despite the column name)."""
     seg = segment if segment is not None else segment_predicate()
-    control_views = pageviews.where(F.col("pageview_url") == F.lit(url)).select(SESSION)
+    # Distinct first: a session that loads the page very often (a robot)
+    # collapses on the map side instead of skewing the join's build side.
+    control_views = pageviews.where(F.col("pageview_url") == F.lit(url)).select(SESSION).distinct()
     return (
         sessions.where(seg & (F.col("created_at") < ts(before)))
         .select(SESSION)

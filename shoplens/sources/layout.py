@@ -30,15 +30,19 @@ def write_clustered(
     time_col: str | None = None,
     sort_cols: tuple[str, ...] = (),
     table_name: str | None = None,
+    write_spread: int = 4,
 ) -> DataFrame:
     """Write ``df`` as an external table at ``path``, bucketed by ``key``
     into ``buckets`` buckets (sorted within each bucket by ``key`` and
     ``sort_cols``), and partitioned by month of ``time_col`` when given.
     Returns the table as read back.
 
-    Rows are first hash-partitioned on ``key`` into exactly ``buckets``
-    partitions, the same hash Spark uses for buckets, so each task writes
-    one file per bucket and month instead of one per bucket per task.
+    Rows are first partitioned by their bucket (the same hash Spark uses
+    for buckets) and a spread of ``write_spread`` slots, so each task writes
+    files of few buckets instead of one file per bucket per task, and a
+    bucket holding a very hot key is written by several tasks rather than
+    one.  Every file still holds a single bucket, which is all a bucketed
+    join needs.
     """
     name = table_name or f"clustered_{uuid.uuid4().hex[:12]}"
     data = df
@@ -46,7 +50,9 @@ def write_clustered(
     if time_col is not None:
         data = data.withColumn(month_column(time_col), F.date_format(time_col, "yyyy-MM"))
         writer_parts.append(month_column(time_col))
-    data = data.repartition(buckets, key)
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    spread = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(max(1, write_spread)))
+    data = data.repartition(buckets * max(1, write_spread), bucket, spread)
     writer = data.write.mode("errorifexists").format("parquet").option("path", path)
     if writer_parts:
         writer = writer.partitionBy(*writer_parts)
