@@ -87,16 +87,27 @@ def channel_conversion(
     return s.groupBy(*period_names(grain)).agg(*aggs).orderBy(*period_names(grain))
 
 
-def growth_trend(sessions: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
+def growth_trend(
+    sessions: DataFrame, orders: DataFrame, grain: str = "month", distinct: bool = True
+) -> DataFrame:
     """Volume and efficiency over the life of the business, by the
     session's month (or quarter): sessions, orders, conversion rate,
-    revenue per order and per session."""
+    revenue per order and per session.
+
+    ``distinct=False`` gives the join-row form of the same report: a
+    session with n > 1 orders counts n times as a session.  Both forms
+    agree when no session placed more than one order.
+    """
     s = _sessions_with_orders(sessions, orders, period_columns(grain))
     keys = period_names(grain)
+    if distinct:
+        session_count = F.count(F.lit(1))
+    else:
+        session_count = F.sum(F.greatest(F.col("orders"), F.lit(1).cast("bigint")))
     return (
         s.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("sessions"),
+            session_count.alias("sessions"),
             F.sum("orders").alias("orders"),
             F.sum("revenue").alias("revenue"),
         )

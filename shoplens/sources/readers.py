@@ -55,6 +55,14 @@ def read_feed(
     return spark.read.schema(declared).parquet(path)
 
 
+def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a collection exported as JSON documents (one per line) with the
+    entity's declared schema.  Fields missing from a document read as NULL,
+    and time fields held as text are parsed as zone-less timestamps."""
+    declared = SCHEMAS[name]
+    return spark.read.schema(declared).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path)
+
+
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """One row per key of a feed (repeated rows are exact copies)."""
     return df.dropDuplicates([KEYS[name]])

@@ -253,3 +253,28 @@ def test_growth_trend_counts_a_session_once(spark, grain, key):
     row = traffic.growth_trend(sessions, orders, grain).collect()[0]
     assert (row["sessions"], row["orders"], row["revenue_per_order"]) == (1, 2, 15.0)
     assert key in row.asDict()
+
+
+def test_growth_trend_forms_differ_only_with_double_orders(spark):
+    sessions = frame(spark, "website_sessions", [_session(1), _session(2)])
+    single = frame(spark, "shop_orders", [_order(1, 1, "10.00", session=1)])
+    double = frame(spark, "shop_orders", [_order(1, 1, "10.00", session=1), _order(2, 1, "10.00", session=1)])
+    assert traffic.growth_trend(sessions, single).collect() == traffic.growth_trend(
+        sessions, single, distinct=False).collect()
+    assert traffic.growth_trend(sessions, double).collect()[0]["sessions"] == 2
+    assert traffic.growth_trend(sessions, double, distinct=False).collect()[0]["sessions"] == 3
+
+
+def test_exported_documents_read_with_the_declared_schema(spark, scratch):
+    from shoplens.sources.readers import read_documents
+
+    # Two made-up order documents; the second lacks some fields.
+    path = f"{scratch}/orders.json"
+    with open(path, "w") as f:
+        f.write('{"order_id": 1, "created_at": "2012-03-19 10:00:00", "user_id": 5, '
+                '"primary_product_id": 1, "items_purchased": 1, "price_usd": 49.99, "cogs_usd": 19.49}\n')
+        f.write('{"order_id": 2, "created_at": "2012-03-26 00:00:00", "user_id": 6}\n')
+    orders = read_documents(spark, path, "shop_orders")
+    assert orders.schema["created_at"].dataType.simpleString() == "timestamp_ntz"
+    assert [r["order_id"] for r in documents.orders_between(orders).collect()] == [1]
+    assert orders.where("order_id = 2").collect()[0]["price_usd"] is None
