@@ -123,6 +123,30 @@ def growth_trend(
     )
 
 
+def repeat_visitor_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Conversion of first versus repeat visits per quarter and channel
+    (first match, else 'other'): sessions, their distinct orders, revenue
+    and conversion rate, by the session's quarter."""
+    s = _sessions_with_orders(
+        sessions,
+        orders,
+        [
+            *period_columns("quarter"),
+            first_channel().alias("channel"),
+            F.col("is_repeat_session").alias("is_repeat_session"),
+        ],
+    )
+    return (
+        s.groupBy("year", "quarter", "channel", "is_repeat_session")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("orders").alias("orders"),
+            zero_if_null_money(F.sum("revenue")).alias("revenue"),
+        )
+        .withColumn("conv_rate", ratio("orders", "sessions"))
+    )
+
+
 def page_views(pageviews: DataFrame, url: str = "/products") -> DataFrame:
     """Every distinct view of one page (exact URL), with its session and
     time."""
@@ -426,3 +450,22 @@ GROUP BY 1
 ORDER BY pageviews DESC, website_session_id
 LIMIT 100
 """
+
+REPEAT_VISITOR_CONVERSION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM website_sessions),
+     o AS (SELECT DISTINCT * FROM shop_orders)
+SELECT CAST(year(s.created_at) AS INTEGER) AS year, CAST(quarter(s.created_at) AS INTEGER) AS quarter,
+       CASE WHEN utm_source = 'gsearch' AND utm_campaign = 'nonbrand' THEN 'gsearch_nonbrand'
+            WHEN utm_source = 'bsearch' AND utm_campaign = 'nonbrand' THEN 'bsearch_nonbrand'
+            WHEN utm_campaign = 'brand' THEN 'brand_search'
+            WHEN utm_source IS NULL AND http_referer IS NOT NULL THEN 'organic_search'
+            WHEN utm_source IS NULL AND http_referer IS NULL THEN 'direct_type_in'
+            ELSE 'other' END AS channel,
+       s.is_repeat_session,
+       CAST(COUNT(DISTINCT s.website_session_id) AS BIGINT) AS sessions,
+       CAST(COUNT(o.order_id) AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(o.price_usd), 0) AS DECIMAL(22, 2)) AS revenue,
+       COUNT(o.order_id)::DOUBLE / COUNT(DISTINCT s.website_session_id) AS conv_rate
+FROM s LEFT JOIN o ON o.website_session_id = s.website_session_id
+GROUP BY 1, 2, 3, 4
+"""

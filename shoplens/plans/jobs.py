@@ -53,6 +53,13 @@ def monthly_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeat_visitor_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion of first versus repeat visits per quarter and channel."""
+    return traffic.repeat_visitor_conversion(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
 def products_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every view of the /products page."""
     return traffic.page_views(_feed(spark, tables_dir, "website_pageviews"))
