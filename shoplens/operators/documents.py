@@ -225,7 +225,7 @@ def order_item_flags(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as tests of the views ---------
+# --- Check SQL (DuckDB) over the raw feeds, as tests of the views ---------
 
 ORDERS_BETWEEN_SQL = """
 SELECT DISTINCT * FROM shop_orders

@@ -31,7 +31,7 @@ def variant_revenue(
     variant, on views strictly between ``after`` and ``before``.
 
     Revenue is summed per view, so a session that loaded the page twice
-    counts its order twice, as in the original analysis.
+    counts its order twice.
     """
     views = unique(
         pageviews.where(
@@ -265,7 +265,7 @@ def two_proportion_test(
     )
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as tests of the reports ------
+# --- Check SQL (DuckDB) over the raw feeds, as tests of the reports ------
 
 BILLING_VARIANT_REVENUE_SQL = """
 WITH pv AS (SELECT DISTINCT * FROM website_pageviews),

@@ -321,7 +321,7 @@ def page_conversion_probability(
     )
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as tests of the reports ------
+# --- Check SQL (DuckDB) over the raw feeds, as tests of the reports ------
 # Plain window-function forms; they gather each session whole, which the
 # chunked Spark plans above avoid.
 

@@ -80,7 +80,7 @@ def data_quality_report(
     return result
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as a test of the report -----
+# --- Check SQL (DuckDB) over the raw feeds, as a test of the report -----
 
 DATA_QUALITY_REPORT_SQL = """
 WITH counts AS (

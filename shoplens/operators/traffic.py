@@ -299,7 +299,7 @@ def top_sessions_by_pageviews(pageviews: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as tests of the reports ------
+# --- Check SQL (DuckDB) over the raw feeds, as tests of the reports ------
 # Each statement spells out the plain relational form (fan-out joins, distinct
 # counts) so that the aggregation-first plans above are checked against it.
 

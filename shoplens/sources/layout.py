@@ -72,7 +72,7 @@ def month_filter(time_col: str, first: str, before: str) -> Column:
     )
 
 
-# Reference SQL (DuckDB): the clustered pageviews table holds exactly the
+# Check SQL (DuckDB): the clustered pageviews table holds exactly the
 # distinct pageviews; the layout never changes row content.
 WRITE_CLUSTERED_PAGEVIEWS_SQL = """
 SELECT DISTINCT * FROM website_pageviews

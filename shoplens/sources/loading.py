@@ -182,7 +182,7 @@ def load_shop_tables(spark: SparkSession, tables_dir: str, target_dir: str) -> D
     return result
 
 
-# --- Reference SQL (DuckDB) over the raw feeds, as tests of the loads --------
+# --- Check SQL (DuckDB) over the raw feeds, as tests of the loads --------
 
 LOAD_WEBSITE_SESSIONS_SQL = """
 SELECT DISTINCT * FROM website_sessions

@@ -62,7 +62,7 @@ def merge_orders(spark: SparkSession, target_dir: str, delivery: DataFrame) -> i
     return version
 
 
-# Reference SQL (DuckDB): after merging the whole feed the table holds one
+# Check SQL (DuckDB): after merging the whole feed the table holds one
 # row per distinct order.
 MERGE_ORDERS_TABLE_SQL = """
 SELECT DISTINCT * FROM shop_orders

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference statement over the same
+"""Compare a Spark result with a DuckDB check statement over the same
 Parquet feeds, as multisets of rows with a float tolerance."""
 
 from __future__ import annotations
