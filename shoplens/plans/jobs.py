@@ -347,6 +347,13 @@ def ordered_funnel_by_landing_page(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def ordered_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ordered funnel per marketing channel."""
+    return funnels.ordered_funnel_by_channel(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+    )
+
+
 # --- click paths -------------------------------------------------------------
 
 
