@@ -278,3 +278,41 @@ def test_exported_documents_read_with_the_declared_schema(spark, scratch):
     assert orders.schema["created_at"].dataType.simpleString() == "timestamp_ntz"
     assert [r["order_id"] for r in documents.orders_between(orders).collect()] == [1]
     assert orders.where("order_id = 2").collect()[0]["price_usd"] is None
+
+
+def test_one_scan_with_or_equals_the_union_of_ranges(spark, small):
+    from shoplens.sources.readers import read_feed
+
+    items = read_feed(spark, small, "order_items")
+    refunds = read_feed(spark, small, "order_item_refunds")
+    both = sales.product_refund_rates(items, refunds).collect()
+    first = sales.product_refund_rates(items, refunds, periods=[("2013-06-01", "2013-12-30")]).collect()
+    second = sales.product_refund_rates(items, refunds, periods=[("2014-06-01", "2014-12-30")]).collect()
+    assert both == first + second
+
+
+def test_billing_lift_value_from_published_figures(spark):
+    # Per-view revenues and past-month views as reported for the billing test.
+    revenue = spark.createDataFrame(
+        [("/billing", 100, 22.94), ("/billing-2", 100, 31.38)],
+        "billing_version_seen string, sessions bigint, revenue_per_billing_page_seen double",
+    )
+    traffic_df = spark.createDataFrame([(1156,)], "billing_sessions_past_month bigint")
+    row = experiments.variant_lift_value(revenue, traffic_df).collect()[0]
+    assert math.isclose(row["lift"], 8.44, rel_tol=1e-9)
+    assert math.isclose(row["test_value"], 8.44 * 1156, rel_tol=1e-9)
+    missing = experiments.variant_lift_value(revenue.where("billing_version_seen = '/billing'"), traffic_df)
+    assert missing.collect()[0]["test_value"] is None
+
+
+def test_incremental_orders_from_published_figures(spark):
+    # Conversion rates and later sessions as reported for the landing-page test.
+    conversion = spark.createDataFrame(
+        [("/home", 1000, 32, 0.0319), ("/lander-1", 1000, 41, 0.0406)],
+        "landing_page string, sessions bigint, orders bigint, conv_rate double",
+    )
+    later = spark.createDataFrame([(22972,)], "sessions_since_test bigint")
+    row = experiments.incremental_orders(conversion, later).collect()[0]
+    assert math.isclose(row["conv_lift"], 0.0087, rel_tol=1e-9)
+    assert math.isclose(row["incremental_orders"], 0.0087 * 22972, rel_tol=1e-9)
+    assert math.isclose(row["orders_per_month"], 0.0087 * 22972 / 4, rel_tol=1e-9)
