@@ -216,7 +216,8 @@ def absorption_probability(
 
     Each round is a join and an aggregation whose result (J^k and x_k in
     one table) is written under ``work_dir`` and read back, which cuts the
-    lineage; it stops once every row of J^k sums below ``tolerance``.
+    lineage.  It stops once the largest row sum of J^k, squared, is below
+    ``tolerance``: that bounds what the last x still misses, as h <= 1.
     Returns ``(state, h)`` for every source state, ``h = 1`` for the
     target.
     """
@@ -254,6 +255,9 @@ def absorption_probability(
     for r in range(max_rounds):
         a = state.where(F.col("dst").isNotNull())
         x = state.where(F.col("dst").isNull()).select("src", F.col("w").alias("x"))
+        # ||J^k|| (largest row sum) bounds what x_2k still misses by ||J^k||^2,
+        # since every h is at most 1; stop before squaring when that is small.
+        worst = a.groupBy("src").agg(F.sum("w").alias("rowsum")).agg(F.max("rowsum")).first()[0]
         step = (
             a.join(x.select(F.col("src").alias("dst"), F.col("x").alias("xv")), "dst")
             .groupBy("src")
@@ -264,6 +268,11 @@ def absorption_probability(
             F.lit(None).cast("string").alias("dst"),
             (F.col("x") + F.coalesce("ax", F.lit(0.0))).alias("w"),
         )
+        round_path = f"{path}-round-{r}"
+        if worst is None or worst * worst < tolerance:
+            x_next.write.mode("errorifexists").parquet(round_path)
+            state = spark.read.parquet(round_path)
+            break
         left = a.select("src", F.col("dst").alias("mid"), F.col("w").alias("w1"))
         right = a.select(F.col("src").alias("mid"), "dst", F.col("w").alias("w2"))
         a_next = (
@@ -272,18 +281,8 @@ def absorption_probability(
             .agg(F.sum(F.col("w1") * F.col("w2")).alias("w"))
             .where(F.col("w") > F.lit(0.0))
         )
-        round_path = f"{path}-round-{r}"
         a_next.unionByName(x_next).write.mode("errorifexists").parquet(round_path)
         state = spark.read.parquet(round_path)
-        worst = (
-            state.where(F.col("dst").isNotNull())
-            .groupBy("src")
-            .agg(F.sum("w").alias("rowsum"))
-            .agg(F.max("rowsum"))
-            .first()[0]
-        )
-        if worst is None or worst < tolerance:
-            break
     h_core = state.where(F.col("dst").isNull()).select(F.col("src").alias("dst"), F.col("w").alias("hv"))
     through = j.join(h_core, "dst").groupBy("src").agg(F.sum(F.col("w") * F.col("hv")).alias("jh"))
     h = c.join(through, "src", "left").select(
@@ -304,20 +303,26 @@ def page_conversion_probability(
     session leads to exit).  One row per URL seen, with its distinct
     pageviews.  ``work_dir`` is a fresh shared folder for the solver's
     intermediate tables."""
+    spark = pageviews.sparkSession
     steps = session_transitions(pageviews, exits=True, rows_per_chunk=rows_per_chunk)
-    transitions = steps.groupBy(
+    counted = steps.groupBy(
         _state(F.col("from_url")).alias("src"),
         F.when(F.col("to_exit"), F.lit(EXIT_STATE)).otherwise(_state(F.col("to_url"))).alias("dst"),
     ).agg(F.count(F.lit(1)).alias("n"))
+    # The one pass over the pageviews; everything below reads this small table.
+    path = f"{work_dir.rstrip('/')}/transitions"
+    counted.write.mode("errorifexists").parquet(path)
+    transitions = spark.read.parquet(path)
     h = absorption_probability(transitions, "u" + target_url, work_dir)
-    visits = (
-        pageviews.select(PAGEVIEW, "pageview_url")
-        .distinct()
-        .groupBy(_state(F.col("pageview_url")).alias("state"))
-        .agg(F.first("pageview_url").alias("pageview_url"), F.count(F.lit(1)).alias("visits"))
-    )
+    # Every distinct pageview leaves its page exactly once (to the next page
+    # or to exit), so a page's visits are its outgoing transitions.
+    visits = transitions.groupBy(F.col("src").alias("state")).agg(F.sum("n").alias("visits"))
     return visits.join(h, "state", "left").select(
-        "pageview_url", "visits", F.col("h").alias("conversion_probability")
+        F.when(F.col("state") == F.lit("n"), F.lit(None).cast("string"))
+        .otherwise(F.expr("substring(state, 2)"))
+        .alias("pageview_url"),
+        "visits",
+        F.col("h").alias("conversion_probability"),
     )
 
 
