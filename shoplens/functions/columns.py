@@ -7,6 +7,7 @@ Python.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -132,3 +133,32 @@ def in_closed_ranges(column: str, periods: Sequence[tuple[str, str]]) -> Column:
 def zero_if_null_money(column: Column) -> Column:
     """A money sum that is 0.00 rather than NULL over no rows."""
     return F.coalesce(column, F.lit(0).cast("decimal(22,2)"))
+
+
+def erfc(x: Column, terms: int = 120) -> Column:
+    """Complementary error function of a non-negative double, to about
+    double precision, built from Spark expressions only.
+
+    Below 1.5 it is 1 - erf(x), with erf(x) = 2/sqrt(pi) * exp(-x^2) *
+    sum_n x * (2x^2)^n / (1*3*...*(2n+1)), a series of positive terms;
+    from 1.5 on it is the continued fraction exp(-x^2) / sqrt(pi) /
+    (x + (1/2)/(x + 1/(x + (3/2)/(x + ...)))), evaluated from its tail.
+    """
+    two_x2 = F.lit(2.0) * x * x
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)),
+        F.struct(x.alias("term"), x.alias("total")),
+        lambda acc, n: F.struct(
+            (acc["term"] * two_x2 / (F.lit(2.0) * n + F.lit(1.0))).alias("term"),
+            (acc["total"] + acc["term"] * two_x2 / (F.lit(2.0) * n + F.lit(1.0))).alias("total"),
+        ),
+    )["total"]
+    root_pi = F.lit(math.sqrt(math.pi))
+    small = F.lit(1.0) - F.lit(2.0) / root_pi * F.exp(-x * x) * series
+    fraction = F.aggregate(
+        F.sequence(F.lit(terms), F.lit(1), F.lit(-1)),
+        x,
+        lambda k, n: x + (n.cast("double") / F.lit(2.0)) / k,
+    )
+    large = F.exp(-x * x) / (root_pi * fraction)
+    return F.when(x < F.lit(1.5), small).otherwise(large)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import ratio, segment_predicate, ts
+from shoplens.functions.columns import erfc, ratio, segment_predicate, ts
 from shoplens.operators.common import PAGEVIEW, SESSION, session_orders, unique
 
 BILLING_VARIANTS = ("/billing", "/billing-2")
@@ -211,22 +211,6 @@ def incremental_orders(
     )
 
 
-def _erfc(x: Column) -> Column:
-    """Complementary error function for x >= 0, with a Chebyshev-fitted
-    rational form whose fractional error is below 1.2e-7 everywhere
-    (Numerical Recipes, ``erfcc``)."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    # Coefficients of the fitted polynomial in t, constant term first.
-    coefficients = (
-        -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-        0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
-    )
-    poly = F.lit(coefficients[-1])
-    for c in reversed(coefficients[:-1]):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
-
-
 def two_proportion_test(
     landings: DataFrame, orders: DataFrame, variants: Sequence[str] = LANDER_VARIANTS
 ) -> DataFrame:
@@ -261,7 +245,7 @@ def two_proportion_test(
         "treatment_converted",
         z.alias("z_score"),
     ).withColumn(
-        "p_value", _erfc(F.abs(F.col("z_score")) / F.lit(2.0 ** 0.5))
+        "p_value", erfc(F.abs(F.col("z_score")) / F.lit(2.0 ** 0.5))
     )
 
 

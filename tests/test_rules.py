@@ -6,6 +6,7 @@ import math
 
 import pytest
 from builders import d, frame, t
+from pyspark.sql import functions as F
 
 from shoplens.operators import documents, experiments, funnels, sales, traffic
 
@@ -316,3 +317,12 @@ def test_incremental_orders_from_published_figures(spark):
     assert math.isclose(row["conv_lift"], 0.0087, rel_tol=1e-9)
     assert math.isclose(row["incremental_orders"], 0.0087 * 22972, rel_tol=1e-9)
     assert math.isclose(row["orders_per_month"], 0.0087 * 22972 / 4, rel_tol=1e-9)
+
+
+def test_erfc_is_accurate_across_the_range(spark):
+    from shoplens.functions.columns import erfc
+
+    points = [0.0, 1e-6, 0.1, 0.5, 1.0, 1.499, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 5.0, 6.0, 8.0, 12.0]
+    rows = spark.createDataFrame([(p,) for p in points], "x double").select("x", erfc(F.col("x")).alias("y"))
+    for x, y in rows.collect():
+        assert math.isclose(y, math.erfc(x), rel_tol=1e-12, abs_tol=1e-16), (x, y, math.erfc(x))
