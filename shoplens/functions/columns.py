@@ -131,8 +131,10 @@ def in_closed_ranges(column: str, periods: Sequence[tuple[str, str]]) -> Column:
 
 
 def zero_if_null_money(column: Column) -> Column:
-    """A money sum that is 0.00 rather than NULL over no rows."""
-    return F.coalesce(column, F.lit(0).cast("decimal(22,2)"))
+    """A money sum as ``DECIMAL(22,2)``, 0.00 rather than NULL over no rows.
+
+    A sum of sums would otherwise widen by ten digits at every level."""
+    return F.coalesce(column, F.lit(0)).cast("decimal(22,2)")
 
 
 def erfc(x: Column, terms: int = 120) -> Column:
