@@ -119,7 +119,7 @@ def period_columns(grain: str, column: str = "created_at") -> list[Column]:
 
 def period_names(grain: str) -> list[str]:
     """Output names of ``period_columns(grain)``."""
-    return [c for c in ("year", grain)]
+    return ["year", grain]
 
 
 def in_closed_ranges(column: str, periods: Sequence[tuple[str, str]]) -> Column:

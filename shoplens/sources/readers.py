@@ -1,10 +1,11 @@
-"""Reading the feeds with their declared schemas.
-
-Feeds arrive as Parquet, one table per name under a folder.  Repeated
-deliveries of a row are exact copies that share the key, so ``distinct``
-collapses them on the key alone: one hashed column instead of every
-column, with map-side partial aggregation, so a hot repeated key never
-lands whole in one task.
+"""Reading the feeds with their declared schemas, and the shared folder
+that jobs write to.
+
+Feeds arrive as Parquet, one table per name under a folder.  A feed is
+read with its declared schema; validation compares the file's own schema
+first, so a delivery with other columns is rejected rather than read as
+NULLs.  Repeated deliveries of a row are left in place here: each report
+collapses them after its own filters and projection.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoplens.sources.schemas import KEYS, SCHEMAS
+from shoplens.sources.schemas import SCHEMAS
 
 
 class SchemaMismatchError(ValueError):
@@ -63,32 +64,6 @@ def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path)
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """One row per key of a feed (repeated rows are exact copies)."""
-    return df.dropDuplicates([KEYS[name]])
-
-
-def read_distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A feed with repeated deliveries collapsed to one row per key."""
-    return distinct_rows(read_feed(spark, tables_dir, name, validate=False), name)
-
-
-class Feeds:
-    """Lazily read, de-duplicated feeds of one folder, by table name."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def raw(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.tables_dir, name, validate=False)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_distinct(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
