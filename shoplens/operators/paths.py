@@ -152,6 +152,23 @@ def session_paths(pageviews: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) ->
     )
 
 
+def session_path_parts(pageviews: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Each session's click path as ordered parts of bounded size: one row
+    per (session, part) with the part's URLs in pageview-id order, so even
+    a session with millions of hits is many modest rows, never one huge
+    value.  Concatenating a session's parts by ``part`` gives its path.
+    """
+    chunks = chunk_hits(pageviews, F.col("pageview_url"), rows_per_chunk)
+    return chunks.select(
+        SESSION,
+        F.col("chunk").alias("part"),
+        F.size("hits").cast("bigint").alias("pageviews"),
+        "first_seen",
+        "last_seen",
+        F.transform("hits", lambda h: h["v"]).alias("urls"),
+    )
+
+
 def ordered_step_state(pageviews: DataFrame, step: Column, n_steps: int, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per session with at least one step hit, ``reached``: the number of
     ordered steps matched (step k counts once steps 1..k were hit at

@@ -362,6 +362,11 @@ def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.session_paths(_feed(spark, tables_dir, "website_pageviews"))
 
 
+def session_path_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's click path as ordered parts of bounded size."""
+    return paths.session_path_parts(_feed(spark, tables_dir, "website_pageviews"))
+
+
 def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct page-to-page transitions within sessions."""
     return paths.page_transition_counts(_feed(spark, tables_dir, "website_pageviews"))

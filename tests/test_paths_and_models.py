@@ -193,3 +193,17 @@ def test_models_expose_the_fitter(spark):
         by_level.setdefault(r["level"], []).append(r["probability"])
     assert abs(np.mean(by_level["a"]) - 0.5) < 1e-6
     assert np.mean(by_level["b"]) < 1e-3
+
+
+def test_path_parts_concatenate_to_the_path(spark, odd):
+    pv = _pv(spark, odd)
+    parts = paths.session_path_parts(pv, rows_per_chunk=7)
+    stitched = (
+        parts.groupBy("website_session_id")
+        .agg(F.array_sort(F.collect_list(F.struct("part", "urls"))).alias("p"), F.sum("pageviews").alias("n"))
+        .select("website_session_id", "n", F.flatten(F.transform("p", lambda x: x["urls"])).alias("path"))
+    )
+    whole = {r["website_session_id"]: (r["pageviews"], r["path"]) for r in paths.session_paths(pv).collect()}
+    got = {r["website_session_id"]: (r["n"], r["path"]) for r in stitched.collect()}
+    assert got == whole
+    assert parts.groupBy("website_session_id").count().where("count > 1").count() > 0
