@@ -1,4 +1,4 @@
-"""Nightly reporting batch: every report of the library, written as tables.
+"""Nightly reporting batch: the standing reports, written as tables.
 
 One entry point runs each sales, traffic, experiment, funnel and document
 report on the same folder of feeds, writes each as a Parquet table named
@@ -15,7 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
 from shoplens.plans import jobs
+from shoplens.sources.readers import new_run_dir
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,6 +42,7 @@ REPORTS: dict[str, Job] = {
     "session_facts": jobs.session_facts,
     "channel_monthly_kpis": jobs.channel_monthly_kpis,
     "bounce_rate_by_landing_page": jobs.bounce_rate_by_landing_page,
+    "page_transition_counts": jobs.page_transition_counts,
     "top_sessions_by_pageviews": jobs.top_sessions_by_pageviews,
     # experiments
     "billing_variant_revenue": jobs.billing_variant_revenue,
@@ -58,6 +61,7 @@ REPORTS: dict[str, Job] = {
     "lander_funnel_counts": jobs.lander_funnel_counts,
     "lander_funnel_click_rates": jobs.lander_funnel_click_rates,
     "ordered_funnel_by_landing_page": jobs.ordered_funnel_by_landing_page,
+    "session_paths": jobs.session_paths,
     # documents
     "orders_between": jobs.orders_between,
     "distinct_utm_sources": jobs.distinct_utm_sources,
@@ -109,6 +113,20 @@ def run_reports(
 def shop_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly batch into a fresh folder under the session's
     ``spark.checkpoint.dir``."""
-    from shoplens.sources.readers import new_run_dir
-
     return run_reports(spark, tables_dir, new_run_dir(spark, "reports"))
+
+
+# Check SQL (DuckDB): each report's row count from its own check statement;
+# the significance test is one global aggregate, so always one row.
+_REPORT_SQL = {
+    name: getattr(module, f"{name.upper()}_SQL")
+    for name in REPORTS
+    for module in (sales, traffic, experiments, funnels, documents, paths)
+    if hasattr(module, f"{name.upper()}_SQL")
+}
+SHOP_REPORTING_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS rows FROM ({_REPORT_SQL[name]}) AS q"
+    if name in _REPORT_SQL
+    else f"SELECT '{name}' AS report, CAST(1 AS BIGINT) AS rows"
+    for name in REPORTS
+)
