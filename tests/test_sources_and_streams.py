@@ -124,3 +124,45 @@ def test_streams_resume_after_a_stop(spark, odd, scratch):
         result = job(spark, sources, f"{scratch}/{job.__name__}/table", f"{scratch}/{job.__name__}/ckpt",
                      max_files_per_trigger=1)
         assert_same_rows(result, odd, sql or SESSION_FACTS_SQL)
+
+
+def _deliver(spark, folder: str, name: str, index: int, rows) -> None:
+    """Drop one delivery file into the feed's folder."""
+    from builders import frame
+
+    staging = os.path.join(folder, "_staging", f"{name}-{index:03d}")
+    frame(spark, name, rows).coalesce(1).write.parquet(staging)
+    os.makedirs(os.path.join(folder, name), exist_ok=True)
+    (part,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+    os.link(os.path.join(staging, part), os.path.join(folder, name, f"delivery-{index:03d}.parquet"))
+
+
+def test_late_order_updates_its_session_day_and_late_repeats_are_dropped(spark, scratch):
+    from builders import d, t
+
+    # Made-up deliveries: a session and a pageview first, then much later an
+    # order for that session and a second copy of the same pageview.
+    feeds_dir = os.path.join(scratch, "live")
+    session = dict(website_session_id=1, created_at=t("2013-05-01 10:00:00"), user_id=1, is_repeat_session=0,
+                   utm_source="gsearch", utm_campaign="nonbrand", http_referer="https://a.example")
+    pageview = dict(website_pageview_id=10, created_at=t("2013-05-01 10:00:00"), website_session_id=1,
+                    pageview_url="/home")
+    order = dict(order_id=100, created_at=t("2014-01-01 09:00:00"), website_session_id=1, user_id=1,
+                 primary_product_id=1, items_purchased=1, price_usd=d("49.99"), cogs_usd=d("19.49"))
+    _deliver(spark, feeds_dir, "website_sessions", 0, [session])
+    _deliver(spark, feeds_dir, "website_pageviews", 0, [pageview])
+    _deliver(spark, feeds_dir, "shop_orders", 0, [])
+    sources = {n: os.path.join(feeds_dir, n) for n in ("website_sessions", "website_pageviews", "shop_orders")}
+    target, ckpt = os.path.join(scratch, "conv"), os.path.join(scratch, "conv-ckpt")
+    ptarget, pckpt = os.path.join(scratch, "pv"), os.path.join(scratch, "pv-ckpt")
+    first = feeds.daily_conversion(spark, sources, target, ckpt).collect()
+    assert [(r["sessions"], r["orders"]) for r in first] == [(1, 0)]
+    assert feeds.pageviews_to_table(spark, sources, ptarget, pckpt).count() == 1
+
+    _deliver(spark, feeds_dir, "shop_orders", 1, [order])
+    _deliver(spark, feeds_dir, "website_pageviews", 1, [pageview])
+    second = feeds.daily_conversion(spark, sources, target, ckpt).collect()
+    assert [(str(r["day"]), r["sessions"], r["orders"], r["conv_rate"]) for r in second] == [
+        ("2013-05-01", 1, 1, 1.0)
+    ]
+    assert feeds.pageviews_to_table(spark, sources, ptarget, pckpt).count() == 1
