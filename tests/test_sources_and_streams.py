@@ -166,3 +166,50 @@ def test_late_order_updates_its_session_day_and_late_repeats_are_dropped(spark,
         ("2013-05-01", 1, 1, 1.0)
     ]
     assert feeds.pageviews_to_table(spark, sources, ptarget, pckpt).count() == 1
+
+
+EMPTY_FEED_JOBS = [
+    "session_conversion_model", "refund_risk_model", "customer_rfm_clusters", "forecast_monthly_sessions",
+    "merge_orders_table", "page_conversion_probability", "session_paths", "page_transition_counts",
+    "ordered_funnel_by_landing_page", "load_shop_tables", "write_clustered_pageviews",
+    "stream_daily_conversion", "incremental_session_facts", "stream_pageviews_to_table",
+    "lander_test_significance", "data_quality_report", "cross_sell_pair_affinity",
+]
+
+
+@pytest.fixture(scope="module")
+def empty_feeds(spark):
+    import tempfile
+
+    from shoplens.sources.schemas import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", EMPTY_FEED_JOBS)
+def test_jobs_run_on_empty_feeds(spark, empty_feeds, name):
+    from shoplens.plans import jobs
+
+    rows = getattr(jobs, name)(spark, empty_feeds).collect()
+    one_row = {"lander_test_significance"}
+    if name in one_row:
+        assert len(rows) == 1
+    elif name == "load_shop_tables":
+        assert all(r["rows_read"] == 0 for r in rows) and len(rows) == 6
+    elif name == "data_quality_report":
+        assert all(r["value"] == 0 for r in rows)
+    else:
+        assert rows == []
+
+
+def test_repeated_empty_merges_make_new_versions(spark, scratch):
+    from shoplens.sources.schemas import SCHEMAS
+
+    empty = spark.createDataFrame([], SCHEMAS["shop_orders"])
+    target = os.path.join(scratch, "orders")
+    assert merge.merge_orders(spark, target, empty) == 1
+    assert merge.merge_orders(spark, target, empty) == 2
+    assert merge.read_orders_table(spark, target).count() == 0
