@@ -9,6 +9,8 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
@@ -412,31 +414,42 @@ def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.load_shop_tables(spark, tables_dir, new_run_dir(spark, "load"))
 
 
-# Pageviews per bucket file; the bucket count follows the table's size.
-ROWS_PER_BUCKET = 5_000_000
+# Bytes of input per bucket; the bucket count follows the table's size.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
 MAX_BUCKETS = 4096
 
 
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a table's files, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write pageviews, and sessions with the same clustering, bucketed on
     the session id and partitioned by month; returns the pageviews table
     as read back."""
     out = new_run_dir(spark, "clustered")
+    size = _input_bytes(spark, f"{tables_dir.rstrip('/')}/website_pageviews.parquet")
+    buckets = max(1, min(MAX_BUCKETS, size // BYTES_PER_BUCKET + 1))
     pageviews = _feed(spark, tables_dir, "website_pageviews").distinct()
-    rows = pageviews.count()
-    buckets = max(1, min(MAX_BUCKETS, rows // ROWS_PER_BUCKET + 1))
     sessions = _feed(spark, tables_dir, "website_sessions").distinct()
-    layout.write_clustered(
-        sessions, f"{out}/website_sessions", "website_session_id", buckets, "created_at"
-    )
-    table = layout.write_clustered(
-        pageviews,
-        f"{out}/website_pageviews",
-        "website_session_id",
-        buckets,
-        "created_at",
-        sort_cols=("website_pageview_id",),
-    )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        session_table = pool.submit(
+            layout.write_clustered,
+            sessions, f"{out}/website_sessions", "website_session_id", buckets, "created_at",
+        )
+        table = layout.write_clustered(
+            pageviews,
+            f"{out}/website_pageviews",
+            "website_session_id",
+            buckets,
+            "created_at",
+            sort_cols=("website_pageview_id",),
+        )
+        session_table.result()
     return table.select("website_pageview_id", "created_at", "website_session_id", "pageview_url")
 
 

@@ -11,6 +11,8 @@ feed lands in exactly one of the two tables (after copies collapse).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,12 +156,18 @@ def load_shop_tables(spark: SparkSession, tables_dir: str, target_dir: str) -> D
     tables written before them."""
     for name in FEEDS:
         read_feed(spark, tables_dir, name, validate=True)
-    sessions = load_website_sessions(spark, tables_dir, target_dir)
-    load_website_pageviews(spark, tables_dir, target_dir, sessions)
-    orders = load_shop_orders(spark, tables_dir, target_dir)
-    items = load_order_items(spark, tables_dir, target_dir, orders)
-    load_order_item_refunds(spark, tables_dir, target_dir, items)
-    load_products(spark, tables_dir, target_dir)
+    # Loads that do not depend on each other are submitted together, in
+    # three stages: parents, then their children, then refunds.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        sessions_job = pool.submit(load_website_sessions, spark, tables_dir, target_dir)
+        orders_job = pool.submit(load_shop_orders, spark, tables_dir, target_dir)
+        products_job = pool.submit(load_products, spark, tables_dir, target_dir)
+        sessions, orders = sessions_job.result(), orders_job.result()
+        pageviews_job = pool.submit(load_website_pageviews, spark, tables_dir, target_dir, sessions)
+        items = pool.submit(load_order_items, spark, tables_dir, target_dir, orders).result()
+        refunds_job = pool.submit(load_order_item_refunds, spark, tables_dir, target_dir, items)
+        for job in (products_job, pageviews_job, refunds_job):
+            job.result()
     reports = []
     for name in FEEDS:
         read = read_feed(spark, tables_dir, name, validate=False).agg(F.count(F.lit(1)).alias("rows_read"))
