@@ -326,3 +326,32 @@ def test_erfc_is_accurate_across_the_range(spark):
     rows = spark.createDataFrame([(p,) for p in points], "x double").select("x", erfc(F.col("x")).alias("y"))
     for x, y in rows.collect():
         assert math.isclose(y, math.erfc(x), rel_tol=1e-12, abs_tol=1e-16), (x, y, math.erfc(x))
+
+
+def test_nest_join_matches_null_keys_and_prunes_fields(spark):
+    parents = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k bigint, name string")
+    children = spark.createDataFrame([(10, 1, "x"), (11, None, "y"), (12, 1, "z")], "id bigint, k bigint, v string")
+    nested = {r["name"]: r["kids"] for r in documents.nest_join(
+        parents, children, "k", "k", "kids", ["id", "v"], "id").collect()}
+    assert [c["id"] for c in nested["a"]] == [10, 12]
+    assert [c["id"] for c in nested["b"]] == [11]
+    assert nested["c"] == []
+    with pytest.raises(ValueError):
+        documents.nest_join(parents, children, "k", "k", "kids", ["v", "id"], "id")
+
+
+def test_product_orders_can_be_pruned_to_chosen_fields(spark):
+    products = frame(spark, "products", [dict(product_id=1, created_at=t("2012-03-19 09:00:00"), product_name="A")])
+    orders = frame(spark, "shop_orders", [_order(2, 1, "10"), _order(1, 1, "12")])
+    row = documents.products_with_orders(products, orders, fields=["price_usd"]).collect()[0]
+    assert [tuple(o.asDict()) for o in row["related_orders"]] == [("order_id", "price_usd")] * 2
+    assert [o["order_id"] for o in row["related_orders"]] == [1, 2]
+
+
+def test_time_ranges_reach_the_scan(spark, tiny):
+    from shoplens.plans import jobs
+
+    plan = jobs.orders_between(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at," in plan and "LessThan(created_at," in plan
+    plan = jobs.product_refund_rates(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at," in plan
