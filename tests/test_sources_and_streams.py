@@ -213,3 +213,40 @@ def test_repeated_empty_merges_make_new_versions(spark, scratch):
     assert merge.merge_orders(spark, target, empty) == 1
     assert merge.merge_orders(spark, target, empty) == 2
     assert merge.read_orders_table(spark, target).count() == 0
+
+
+def test_refunds_and_lines_are_quarantined_with_their_reason(spark, scratch):
+    from builders import d, frame, t
+
+    # Made-up feeds: line 2 belongs to order 1; refund 8 names the wrong
+    # order for it, refund 9 a line that does not exist, line 3 an unknown order.
+    feeds_dir = os.path.join(scratch, "feeds")
+    when = t("2013-01-01 00:00:00")
+    orders = [dict(order_id=1, created_at=when, user_id=1, primary_product_id=1, items_purchased=1,
+                   price_usd=d("10"), cogs_usd=d("4"))]
+    items = [
+        dict(order_item_id=2, created_at=when, order_id=1, product_id=1, is_primary_item=1,
+             price_usd=d("10"), cogs_usd=d("4")),
+        dict(order_item_id=3, created_at=when, order_id=99, product_id=1, is_primary_item=1,
+             price_usd=d("10"), cogs_usd=d("4")),
+    ]
+    refunds = [
+        dict(order_item_refund_id=7, created_at=when, order_item_id=2, order_id=1, refund_amount_usd=d("10")),
+        dict(order_item_refund_id=7, created_at=when, order_item_id=2, order_id=1, refund_amount_usd=d("10")),
+        dict(order_item_refund_id=8, created_at=when, order_item_id=2, order_id=5, refund_amount_usd=d("10")),
+        dict(order_item_refund_id=9, created_at=when, order_item_id=42, order_id=1, refund_amount_usd=d("10")),
+    ]
+    for name, rows in (("shop_orders", orders), ("order_items", items), ("order_item_refunds", refunds)):
+        frame(spark, name, rows).write.parquet(os.path.join(feeds_dir, f"{name}.parquet"))
+    out = os.path.join(scratch, "clean")
+    clean_items = loading.load_order_items(spark, feeds_dir, out)
+    assert [r["order_item_id"] for r in clean_items.collect()] == [2]
+    clean = loading.load_order_item_refunds(spark, feeds_dir, out)
+    assert [r["order_item_refund_id"] for r in clean.collect()] == [7]
+    reasons = {
+        r["order_item_refund_id"]: r["reason"]
+        for r in spark.read.parquet(loading.quarantine_path(out, "order_item_refunds")).collect()
+    }
+    assert reasons == {8: "order_mismatch", 9: "unknown_line"}
+    lines = spark.read.parquet(loading.quarantine_path(out, "order_items")).collect()
+    assert [(r["order_item_id"], r["reason"]) for r in lines] == [(3, "unknown_order")]
