@@ -45,3 +45,14 @@ def test_reporting_batch_writes_each_report(spark, tiny, scratch):
     out = {r["report"]: r["rows"] for r in reporting.run_reports(spark, tiny, scratch, chosen).collect()}
     for name, job in chosen.items():
         assert out[name] == job(spark, tiny).count()
+
+
+def test_a_failed_report_fails_the_batch(spark, tiny, scratch):
+    from shoplens.plans import reporting
+
+    def broken(spark, tables_dir):
+        return spark.read.parquet(f"{tables_dir}/no_such_feed.parquet")
+
+    chosen = {"orders_between": reporting.REPORTS["orders_between"], "broken": broken}
+    with pytest.raises(Exception):
+        reporting.run_reports(spark, tiny, scratch, chosen)
