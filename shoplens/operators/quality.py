@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.sources.schemas import KEYS
 
 
-def _checks(name: str, raw: DataFrame, orphans: DataFrame | None) -> DataFrame:
+def _feed_checks(name: str, raw: DataFrame, orphans: DataFrame | None) -> DataFrame:
     key = KEYS[name]
     counts = raw.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -67,12 +67,12 @@ def data_quality_report(
         .join(item_ids, "order_item_id", "left_anti")
     )
     parts = [
-        _checks("website_sessions", sessions, None),
-        _checks("website_pageviews", pageviews, orphan_pageviews),
-        _checks("shop_orders", orders, orphan_orders),
-        _checks("order_items", items, orphan_items),
-        _checks("order_item_refunds", refunds, orphan_refunds),
-        _checks("products", products, None),
+        _feed_checks("website_sessions", sessions, None),
+        _feed_checks("website_pageviews", pageviews, orphan_pageviews),
+        _feed_checks("shop_orders", orders, orphan_orders),
+        _feed_checks("order_items", items, orphan_items),
+        _feed_checks("order_item_refunds", refunds, orphan_refunds),
+        _feed_checks("products", products, None),
     ]
     result = parts[0]
     for p in parts[1:]:
