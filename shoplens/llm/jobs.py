@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import packing
+from shoplens.llm import main_text, packing
 from shoplens.sources.readers import table_path
 
 
@@ -18,6 +18,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, tables_dir, "pages"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of 1,024; a row per piece."""
     docs = _table(spark, tables_dir, "documents")
