@@ -138,16 +138,20 @@ def features(page: list[Block]) -> np.ndarray:
 LABELLED_PAGES = [
     [
         (0, "<nav><ul><li><a>Home</a></li><li><a>World news</a></li><li><a>Sport</a></li></ul></nav>"),
-        (0, "<div class='ad'>Buy two pairs of shoes today and pay for only one of them.</div>"),
+        (0, "<div class='ad'>Buy two pairs of shoes today and pay for only one of them, in every shop and on our page,"
+            " until the last pair of this season is gone or the month is over.</div>"),
         (1, "<article><h1>River rises after a week of rain</h1><p>Soaked.</p>"),
         (1, "<p>The river rose by two metres this week, and the town closed both of its bridges on Monday.</p>"),
         (1, "<p>More <a>rain</a>.</p><p>Farmers moved their cattle to higher ground before the fields were under.</p>"),
-        (0, "<section class='comments'><p>I live next to the bridge and it was loud all night long.</p></section>"),
+        (0, "<section class='comments'><p>I live next to the bridge and it was loud all night long, but the people of the town"
+            " helped each other and nobody was hurt, so thank you all.</p><p>Same here.</p></section>"),
         (1, "<p><a>The full report</a></p><p>It ends here.</p></article>"),
-        (0, "<footer>All rights reserved. Written and printed in the old town since 1921.</footer>"),
+        (0, "<footer>All rights reserved. Written and printed in the old town since 1921 by a family that has"
+            " lived here for five generations and still answers every letter.</footer>"),
     ],
     [
-        (0, "<div class='cookie-notice'>We use cookies to keep you signed in and to count our visitors.</div>"),
+        (0, "<div class='cookie-notice'>We use cookies to keep you signed in and to count our visitors, and"
+            " we share these numbers with the partners who pay for this page, unless you say no.</div>"),
         (0, "<div><a>Start</a> <a>Shop</a> <a>About us</a></div>"),
         (1, "<div><h2>How to mend a bicycle tyre</h2>"),
         (1, "<p>Take the wheel off the frame, let out the air and lift the tyre over the rim with two levers.</p>"),
@@ -157,13 +161,19 @@ LABELLED_PAGES = [
         (0, "<p>Contact</p><p>Imprint</p>"),
     ],
     [
-        (0, "<header><h1>The Daily Letter</h1><p>Our readers have written to us for more than forty years.</p></header>"),
-        (0, "<aside><p>Most read this week: five towns, three lakes and one very old railway line.</p></aside>"),
+        (0, "<header><h1>The Daily Letter</h1><p>Our readers have written to us for more than forty"
+            " years, and we have printed one letter on every single day of them.</p></header>"),
+        (0, "<aside><p>Most read this week: five towns, three lakes and one very old railway line that"
+            " still runs on Sundays if enough people wait at the station.</p></aside>"),
+        (0, "<div>The office is closed on Monday, and letters that reach us by then are answered on Tuesday.</div>"),
+        (0, "<div>Readers abroad pay the postage of their own country and get the paper two days later.</div>"),
         (1, "<main><header><h1>A letter from the coast</h1></header><p>Dear all.</p>"),
         (1, "<p>We reached the coast on Friday and found the small hotel that you had told us about.</p>"),
         (1, "<ul><li>Bread</li><li>Cheese</li></ul><p>Bye.</p>"),
-        (0, "<form><p>Write your own letter here and we may print it next week.</p></form></main>"),
-        (0, "<p>Printed on paper from forests that are planted again after each harvest of wood.</p>"),
+        (0, "<form><p>Write your own letter here and we may print it next week, but please keep it under"
+            " two hundred words and add your name and your town.</p></form></main>"),
+        (0, "<p>Printed on paper from forests that are planted again after each harvest of wood, by"
+            " people who are paid fairly for their work in the woods and mills.</p>"),
         (0, "<p><a>Archive</a></p>"),
     ],
     [
