@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import main_text, packing
+from shoplens.llm import main_text, packing, urls, warc
 from shoplens.sources.readers import table_path
 
 
@@ -27,3 +27,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of 1,024; a row per piece."""
     docs = _table(spark, tables_dir, "documents")
     return packing.pack(docs, os.environ["TOKENIZER_DIR"]).drop("tokens")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives, as read back from them."""
+    return warc.archived(spark, _table(spark, tables_dir, "pages")).drop("payload", "url")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked."""
+    return urls.judge(_table(spark, tables_dir, "pages"))

@@ -187,6 +187,8 @@ LABELLED_PAGES = [
         (1, "<p>The library opens at nine on weekdays and at ten on Saturdays, and it is closed on Sundays.</p>"),
         (1, "<p>Books may be kept for four weeks, and films for one week, by anyone who lives in the town.</p>"),
     ],
+    [(1, "The museum is closed today.")],
+    [(1, "<h1>Moved</h1><p>Our page has a new address.</p>")],
     [
         (0, "<table><tr><td><a>Soups</a></td><td><a>Breads</a></td><td><a>Cakes and other sweet things</a></td></tr></table>"),
         (1, "<div>Plain bread needs nothing but flour, water, salt and a night of patience in a cool room.</div>"),
@@ -201,7 +203,7 @@ def _gini(labels: np.ndarray) -> float:
     return len(labels) * 2 * share * (1 - share)
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple | float:
+def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> tuple | float:
     """A decision tree: the share of label 1 in a leaf, else (column, limit,
     tree up to the limit, tree above it)."""
     best = None
