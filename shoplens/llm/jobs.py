@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import main_text, packing, urls, warc
+from shoplens.llm import main_text, packing, shingle_join, urls, warc
 from shoplens.sources.readers import table_path
 
 
@@ -37,3 +37,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked."""
     return urls.judge(_table(spark, tables_dir, "pages"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return shingle_join.linked_documents(_table(spark, tables_dir, "documents"))
