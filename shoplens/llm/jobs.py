@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import main_text, packing, shingle_join, urls, warc
+from shoplens.llm import leaks, main_text, packing, repeats, shingle_join, urls, warc
 from shoplens.sources.readers import table_path
 
 
@@ -42,3 +42,13 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return shingle_join.linked_documents(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the sentences and lines that an earlier one has."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in the documents."""
+    return leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
