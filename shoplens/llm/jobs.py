@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import leaks, main_text, packing, repeats, shingle_join, urls, warc
+from shoplens.llm import leaks, main_text, near_vectors, packing, repeats, shingle_join, urls, warc
 from shoplens.sources.readers import table_path
 
 
@@ -52,3 +52,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's group of near copies."""
+    return near_vectors.linked_vectors(_table(spark, tables_dir, "embeddings"))
