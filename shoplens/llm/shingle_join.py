@@ -8,7 +8,8 @@ Only pairs that can be similar are counted.  In a global order, two similar
 documents share one of their first shingles (the prefix).  Frequent shingles
 come last in that order, so that common lines don't lead to pairs.  Groups of
 copies don't lead to all pairs either: documents that share a shingle are first
-compared with one of them, and then only with those of other groups.
+compared with one of them, and then only with those of other groups.  Short bit
+signatures rule out most pairs before their sets are fetched.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -30,8 +31,9 @@ LEAST_SHARED, OF_ALL = 80, 100
 FRAGMENTS = 8
 #: A shingle is frequent if it is in more than one of so many documents, which
 #: bounds how many frequent ones there can be, whatever the corpus.
-FREQUENT = 2_000
+FREQUENT = 10_000
 _BLOCK_SHINGLES = 4_000_000
+_SIGNATURE_LONGS = 16
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -42,9 +44,16 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def signature(values: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each of 1,024 slots.  Two sets
+    differ in at least as many shingles as their signatures differ in bits."""
+    slots = 64 * _SIGNATURE_LONGS
+    return np.packbits(np.bincount((values % np.uint64(slots)).astype(np.int64), minlength=slots) & 1 == 1).view(np.int64)
+
+
 def profiles(docs: DataFrame, width: int) -> DataFrame:
-    """A row per document with the size and a digest of its set, and rows with
-    the shingles that are frequent in a block of documents (``shingle``, ``n``).
+    """A row per document with the size, digest and signature of its set, and rows
+    with the shingles that are frequent in a block of documents (``shingle``, ``n``).
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,10 +64,10 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
             often = counts >= max(2, documents / FREQUENT)
             nothing = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [nothing, pa.array(counts[often]), nothing, nothing, _signed(values[often])], names=names
+                [nothing, pa.array(counts[often]), nothing, nothing, pa.nulls(len(nothing), longs), _signed(values[often])], names=names
             )
 
-        names = ["doc_id", "n", "digest", "digest2", "shingle"]
+        names, longs = ["doc_id", "n", "digest", "digest2", "bits", "shingle"], pa.list_(pa.int64())
         for batch in batches:
             found = _sets(batch, width)
             digests = np.array([[s.sum(), mix(s).sum()] for s in found], np.uint64).reshape(-1, 2)
@@ -68,6 +77,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in found], pa.int64()),
                     _signed(digests[:, 0].copy()),
                     _signed(digests[:, 1].copy()),
+                    pa.array([signature(s) for s in found], longs),
                     pa.nulls(len(found), pa.int64()),
                 ],
                 names=names,
@@ -81,12 +91,13 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
         if block:
             yield frequent()
 
-    return docs.mapInArrow(profile, "doc_id long, n long, digest long, digest2 long, shingle long")
+    return docs.mapInArrow(profile, "doc_id long, n long, digest long, digest2 long, bits array<long>, shingle long")
 
 
-def _first_shingles(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
+def _first_shingles(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, width: int) -> DataFrame:
     """The prefix of each document's set: any two documents that are similar
-    enough share a shingle of it."""
+    enough share a shingle of it.  The order is by the known count of a frequent
+    shingle, then by hash."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +108,8 @@ def _first_shingles(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFr
                     keep = len(values) - -(-LEAST_SHARED * len(values) // OF_ALL) + 1 if len(values) else 0
                     if len(frequent) and keep:
                         where = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
-                        values = values[np.argsort(frequent[where] == values, kind="stable")]
+                        often = np.where(frequent[where] == values, counts[where], 0)
+                        values = values[np.argsort(often, kind="stable")]
                     taken.append(values[:keep])
                     sizes.append(len(values))
                 repeats = [len(x) for x in taken]
@@ -140,7 +152,8 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def _segments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sets of the wanted documents, cut into fragments of the global order."""
+    """The sets of the wanted documents, and of a few others that the filter lets
+    pass, cut into fragments of the global order."""
     bitmap = id_filter(wanted, "doc_id")
     bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)).astype(np.uint64)
 
@@ -160,14 +173,13 @@ def _segments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 )
 
     docs = with_filter_bit(docs.where("doc_id is not null"), "doc_id")
-    cuts = docs.mapInArrow(cut, "doc_id long, fragment int, n long, shingles binary")
-    return cuts.join(wanted, "doc_id", "left_semi")
+    return docs.mapInArrow(cut, "doc_id long, fragment int, n long, shingles binary")
 
 
 def similar(docs: DataFrame, pairs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    segments = saved(_segments(docs, saved(wanted, "shingle-wanted"), width), "shingle-segments")
+    segments = saved(_segments(docs, wanted, width), "shingle-segments")
 
     def side(name: str) -> DataFrame:
         return segments.select(
@@ -188,11 +200,15 @@ def similar(docs: DataFrame, pairs: DataFrame, width: int = WIDTH) -> DataFrame:
     return total.where(OF_ALL * F.col("shared") >= LEAST_SHARED * (F.col("n_a") + F.col("n_b") - F.col("shared")))
 
 
-def _possible(pairs: DataFrame) -> DataFrame:
-    """Pairs whose sizes alone don't rule out the similarity."""
+def _possible() -> Column:
+    """Whether sizes and signatures leave the similarity of ``a`` and ``b`` open."""
     fits = OF_ALL * F.least("n_a", "n_b") >= LEAST_SHARED * F.greatest("n_a", "n_b")
-    pairs = pairs.where(fits & (F.col("a") != F.col("b")))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(_SIGNATURE_LONGS))
+    return fits & ((OF_ALL + LEAST_SHARED) * apart <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
 def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -210,48 +226,52 @@ def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     sizes = found.where("shingle is null").drop("shingle")
     bound = max(2, sizes.count() / FREQUENT)
     often = found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= bound)
-    frequent = np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    often = often.toPandas().to_numpy(np.int64).reshape(-1, 2)
+    often = often[np.argsort(often[:, 0].astype(np.uint64))]
+    frequent, counts = often[:, 0].astype(np.uint64), often[:, 1].copy()
 
     # Equal sets are one class, and its smallest id stands for it.
     key = ["n", "digest", "digest2"]
-    classes = sizes.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
-    members = saved(sizes.join(classes, key, "left"), "shingle-members")
+    classes = sizes.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"), F.min("bits").alias("bits"))
+    classes = saved(classes, "shingle-classes")
+    sets = classes.select(F.col("class_id").alias("doc_id"), "n", "bits")
 
-    first = _first_shingles(docs.where("doc_id is not null"), frequent, width)
-    first = saved(_repeated(first.repartition("shingle")), "shingle-prefixes")
-    first = first.join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    first = saved(first, "shingle-prefixes")
+    def side(name: str, rows: DataFrame = sets) -> DataFrame:
+        names = {"doc_id": name, "n": f"n_{name}", "bits": f"bits_{name}", "component": f"group_{name}"}
+        return rows.withColumnsRenamed(names | {"members": f"members_{name}"})
+
+    first = _first_shingles(docs.where("doc_id is not null"), frequent, counts, width)
+    first = _repeated(first.repartition("shingle"))
+    first = saved(first.join(sets, "doc_id", "left_semi"), "shingle-prefixes")
 
     # First, all documents of a shingle against one of them.
-    hub = first.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
-    near = first.join(hub, "shingle").select(
-        F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a"), F.col("doc_id").alias("b"), F.col("n").alias("n_b")
-    )
-    tried = saved(_possible(near), "shingle-pairs")
+    hub = first.groupBy("shingle").agg(F.min("doc_id").alias("a"))
+    near = _ordered(first.join(hub, "shingle").select("a", F.col("doc_id").alias("b")))
+    near = near.join(side("a"), "a").join(side("b"), "b").where(_possible())
+    tried = saved(near.select("a", "b").distinct(), "shingle-pairs")
     links = saved(similar(docs, tried, width).select("a", "b"), "shingle-links")
-    groups = saved(components(links), "shingle-groups")
-
-    # Then the documents of groups that share a shingle but no link yet.
-    grouped = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-    meeting = grouped.groupBy("shingle", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    groups = components(links).withColumnRenamed("node", "doc_id")
+
+    # Then the documents of groups that share a shingle but no link yet.  A group
+    # of one has its signature at hand.
+    own_group = F.coalesce("component", "doc_id").alias("component")
+    inside = saved(sets.join(groups, "doc_id", "left").select("doc_id", "n", "bits", own_group), "shingle-groups")
+    single = F.when(F.count("*") == 1, F.min("bits"))
+    known = inside.groupBy("component").agg(F.min("n").alias("n"), F.count("*").alias("members"), single.alias("bits"))
+    meeting = first.join(groups, "doc_id", "left").select("shingle", own_group).distinct()
     several = meeting.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
-    meeting = saved(meeting.join(several, "shingle", "left_semi"), "shingle-meetings")
-    x, y = meeting.alias("x"), meeting.alias("y")
-    apart = (
-        x.join(y, F.expr("x.shingle = y.shingle and x.component < y.component"))
-        .where(f"{OF_ALL} * x.most >= {LEAST_SHARED} * y.least and {OF_ALL} * y.most >= {LEAST_SHARED} * x.least")
-        .select(F.col("x.component").alias("group_a"), F.col("y.component").alias("group_b"))
-        .distinct()
-    )
-    inside = grouped.select("component", "doc_id", "n").distinct()
-    of_a = inside.select(F.col("component").alias("group_a"), F.col("doc_id").alias("a"), F.col("n").alias("n_a"))
-    of_b = inside.select(F.col("component").alias("group_b"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
-    rest = _possible(apart.join(of_a, "group_a").join(of_b, "group_b"))
-    rest = saved(rest.join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
+    meeting = saved(meeting.join(several, "shingle", "left_semi").join(known, "component"), "shingle-meetings")
+    apart = side("a", meeting).join(side("b", meeting), "shingle").where("group_a < group_b")
+    apart = apart.where((F.col("members_a") > 1) | (F.col("members_b") > 1) | _possible())
+    # The smaller group comes first, so that the joins make few rows.
+    one, two = (F.struct(F.col(f"members_{x}").alias("members"), F.col(f"group_{x}").alias("group")) for x in "ab")
+    apart = apart.select(F.least(one, two)["group"].alias("group_a"), F.greatest(one, two)["group"].alias("group_b"))
+    rest = apart.distinct().join(side("a", inside), "group_a").join(side("b", inside), "group_b").where(_possible())
+    rest = saved(_ordered(rest.select("a", "b")).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     more = similar(docs, rest, width).select("a", "b")
 
     groups = components(links.unionAll(more)).withColumnRenamed("node", "class_id")
+    members = sizes.drop("bits").join(classes.drop("bits"), key, "left")
     return members.join(groups, "class_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id")
     )
