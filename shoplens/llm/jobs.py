@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import leaks, main_text, near_vectors, packing, repeats, shingle_join, urls, warc
+from shoplens.llm import language, leaks, main_text, near_vectors, packing, repeats, shingle_join, toxicity, urls, warc
 from shoplens.sources.readers import table_path
 
 
@@ -57,3 +58,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's group of near copies."""
     return near_vectors.linked_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of a split by document id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return toxicity.score(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.learn(docs.where(_fold(3) != 1))
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
+    return language.identify(docs, model).select("doc_id", held_out, "lang_pred", "score", "rejected")
