@@ -7,12 +7,13 @@ that edited and paraphrased copies score too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import shingles, texts, word_hashes
@@ -69,7 +70,8 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterator[tuple[int, float, int, int]]:
-    """The items found in a text: item, score, and the passage's byte offsets."""
+    """The items found in a text: item, score, and the passage's byte offsets.  An
+    item in several places is found in each."""
     starts, ends, words = word_hashes(text, punctuation=True)
     if not len(words):
         return
@@ -77,7 +79,7 @@ def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterato
     begin = at - seeds.position[seed]
     order = np.lexsort((begin, seeds.item[seed]))
     found, begin = seeds.item[seed][order], begin[order]
-    best: dict[int, tuple] = {}
+    passages: dict[tuple, float] = {}
     until = (-1, 0)
     for number, first in zip(found.tolist(), begin.tolist(), strict=True):
         size = len(items[number])
@@ -88,14 +90,15 @@ def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterato
         low, high = max(0, first - margin), first + size + 2 * margin
         score, end = align(items[number], words[low:high])
         share = score / (MATCH * size)
-        if share >= LEAST_SCORE and share > best.get(number, (0,))[0]:
+        if share >= LEAST_SCORE:
             back = align(items[number][::-1], words[low : low + end][::-1])[1]
-            best[number] = share, int(starts[low + end - back]), int(ends[low + end - 1])
-    for number, (share, start, end) in best.items():
+            passages[number, int(starts[low + end - back]), int(ends[low + end - 1])] = share
+    for (number, start, end), share in passages.items():
         yield number, share, start, end
 
 
-def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
+def _rare_seeds(docs: DataFrame, items: list[np.ndarray]) -> Seeds:
+    """The rarer half of each item's n-grams, by the number of documents."""
     sizes = [len(grams(words)) for words in items]
     every = Seeds.of(
         np.concatenate([grams(words) for words in items]),
@@ -117,11 +120,14 @@ def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame
     counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
     for seed, n in counts.collect():
         often[seed] = n
-    # The rarer half of each item's n-grams, ties by position.
     order = np.lexsort((every.position, often, every.item))
     rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     rare = np.sort(order[rank <= np.repeat(sizes, sizes) // 2])
-    seeds = Seeds.of(every.hashes[rare], every.item[rare], every.position[rare])
+    return Seeds.of(every.hashes[rare], every.item[rare], every.position[rare])
+
+
+def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
+    seeds = _rare_seeds(docs, items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,19 +147,10 @@ def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame
     )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items in documents, a row for each document and item.
-
-    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``; other columns are ignored.  ``score`` is the share of the item's best
-    alignment score, 0.5 at least and 1 for a full copy; ``start`` and ``end`` are
-    character offsets of the best ``passage``.  Null, empty and wordless texts
-    match nothing, repeated rows are found each for itself, and an empty table
-    gives no rows.
-    """
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and words of the items, so many at once that a task can hold them."""
     benchmark = benchmark.select("item_id", "text").where("text is not null")
     parts = max(1, -(-benchmark.count() // ITEMS_A_PASS))
-    found = []
     for part in range(parts):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         pairs = [
@@ -163,12 +160,51 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if len(words := word_hashes(text, punctuation=True)[2])
         ]
         if pairs:
-            found.append(_pass(docs, *map(list, zip(*pairs, strict=True))))
+            ids, items = zip(*pairs, strict=True)
+            yield list(ids), list(items)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Benchmark items in documents, a row for each passage that matches an item.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
+    ``text``; other columns are ignored.  ``score`` is the share of the item's best
+    alignment score, 0.5 at least and 1 for a full copy; ``start`` and ``end`` are
+    character offsets of the ``passage``.  Null, empty and wordless texts match
+    nothing, repeated rows are found each for itself, and an empty table gives no
+    rows.
+    """
+    found = [_pass(docs, ids, items) for ids, items in _blocks(benchmark)]
     if not found:
         none = "cast(null as {}) as {}".format
         kinds = {"item_id": "long", "score": "double", "start": "long", "end": "long", "passage": "string"}
         return docs.select(F.col("doc_id").cast("long"), *(F.expr(none(k, c)) for c, k in kinds.items())).limit(0)
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
-    return result
+    return reduce(DataFrame.unionAll, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Cut the passages that match benchmark items out of the documents' ``text``.
+
+    All rows and columns stay; a text may become empty, and a null one stays null.
+    """
+    for _, items in _blocks(benchmark):
+        docs = docs.withColumn("text", _cutter(items, _rare_seeds(docs, items))("text"))
+    return docs
+
+
+def _cutter(items: list[np.ndarray], seeds: Seeds) -> Callable[[str], Column]:
+    @F.arrow_udf("string")
+    def cut(column: pa.Array) -> pa.Array:
+        kept = []
+        for value, text in zip(column, texts(column), strict=True):
+            spans = sorted((start, end) for _, _, start, end in leaks_in(text, items, seeds))
+            if spans:
+                inside = np.zeros(len(text), bool)
+                for start, end in spans:
+                    inside[start:end] = True
+                kept.append(text[~inside].tobytes().decode())
+            else:
+                kept.append(value.as_py())
+        return pa.array(kept, pa.string())
+
+    return cut
