@@ -10,25 +10,63 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import packing
+from shoplens.llm import leaks, packing, repeats, shingle_join, toxicity
 from shoplens.llm.work import saved
 from shoplens.sources.readers import table_path
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that a model learned from the labelled ones finds toxic."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    judged = toxicity.score(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text"), model)
+    return judged.where("predicted = 0").select("row.*")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id or without words are all kept; of rows that repeat
+    an id, all or none stay.
+    """
+    groups = shingle_join.linked_documents(docs)
+    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(saved(copies, "near-copies"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut out sentences and lines that an earlier document has."""
+    return repeats.remove_repeats(docs).drop("removed")
+
+
+def cut_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut the passages that match benchmark items out of the documents."""
+    return leaks.without_leaks(docs, _table(spark, tables_dir, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the remaining documents' tokens in training sequences."""
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeats),
+    ("benchmark leaks", cut_leaks),
     ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
