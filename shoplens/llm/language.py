@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import texts
 
 #: At most about so many labelled documents are learned from.
-SAMPLE = 6000
+SAMPLE = 1500
 CENTROIDS = 4
 #: Learned texts of a language that its own rejection distance leaves out.
 FAR_SHARE = 0.002
@@ -79,7 +79,7 @@ def fit(frequencies: np.ndarray, languages: np.ndarray) -> Model:
 def learn(labelled: DataFrame) -> Model:
     """Fit a model to texts labelled by ``lang``.
 
-    Null labels and null or empty texts are left out.  Of more than 6,000 rows, a
+    Null labels and null or empty texts are left out.  Of more than 1,500 rows, a
     part of about that size is learned from, chosen by a hash of the text.
     """
 
