@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import texts, word_hashes
 
 #: At most about so many labelled documents are learned from.
-SAMPLE = 6000
+SAMPLE = 4000
 #: A triple spans so many characters at most; each gap costs a factor.
 SPAN, GAP = 5, 0.6
 LANDMARKS, NEGATIVES = 256, 8000
@@ -223,7 +223,7 @@ def _chunks(some: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
 def learn(labelled: DataFrame) -> Model:
     """Fit a model to texts labelled by ``toxic`` (0 or 1).
 
-    Rows with a null label are left out.  Of more than 6,000 rows, a part of about
+    Rows with a null label are left out.  Of more than 4,000 rows, a part of about
     that size is learned from, chosen by a hash of the text.  Without words that
     tell toxic texts from others, the model finds nothing toxic.
     """
