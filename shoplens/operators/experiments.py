@@ -176,14 +176,41 @@ def sessions_since_test(
     segment: Column | None = None,
     before: str = "2012-11-27",
 ) -> DataFrame:
-    """Segment sessions created before ``before`` with an id above the last
-    control session; 0 when there is no control session."""
+    """Number of segment sessions since the test; 0 when there is no control
+    session."""
+    later = later_sessions(sessions, last_control, segment, before)
+    return later.agg(F.count(F.lit(1)).alias("sessions_since_test"))
+
+
+def later_sessions(
+    sessions: DataFrame,
+    last_control: DataFrame,
+    segment: Column | None = None,
+    before: str = "2012-11-27",
+) -> DataFrame:
+    """Ids of segment sessions created before ``before`` with an id above the
+    last control session."""
     seg = segment if segment is not None else segment_predicate()
     last = last_control.agg(F.max("most_recent_gsearch_nonbrand_home_pageview")).scalar()
     return unique(
         sessions.where(seg & (F.col("created_at") < ts(before)) & (F.col(SESSION) > last)).select(SESSION),
         SESSION,
-    ).agg(F.count(F.lit(1)).alias("sessions_since_test"))
+    )
+
+
+def incremental_revenue(
+    incremental: DataFrame, later: DataFrame, orders: DataFrame, months: int = 4
+) -> DataFrame:
+    """The extra orders since the test, valued at the revenue per order of the
+    later sessions, in total and per month."""
+    placed = unique(orders.select("order_id", SESSION, "price_usd"), "order_id").join(later, SESSION, "left_semi")
+    value = placed.agg(ratio(F.sum("price_usd"), F.count(F.lit(1))).alias("value")).scalar()
+    revenue = F.col("incremental_orders") * F.col("revenue_per_order")
+    return (
+        incremental.select("incremental_orders", value.alias("revenue_per_order"))
+        .withColumn("incremental_revenue", revenue)
+        .withColumn("revenue_per_month", F.col("incremental_revenue") / F.lit(float(months)))
+    )
 
 
 def incremental_orders(

@@ -55,6 +55,25 @@ def monthly_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarterly_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly sessions, orders and revenue ratios."""
+    return traffic.growth_trend(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders"), "quarter"
+    )
+
+
+def channel_revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue by the channels of the buyers' visits."""
+    return traffic.channel_revenue_attribution(
+        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+    )
+
+
+def order_primary_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The primary item of each order, with its buyer."""
+    return sales.order_primary_items(_feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items"))
+
+
 def repeat_visitor_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion of first versus repeat visits per quarter and channel."""
     return traffic.repeat_visitor_conversion(
@@ -310,6 +329,17 @@ def lander_test_incremental_orders(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def lander_test_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extra revenue from the new landing page since the test."""
+    return experiments.incremental_revenue(
+        lander_test_incremental_orders(spark, tables_dir),
+        experiments.later_sessions(
+            _feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
+        ),
+        _feed(spark, tables_dir, "shop_orders"),
+    )
+
+
 def lander_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-proportion z-test of the landing-page test."""
     return experiments.two_proportion_test(
