@@ -11,12 +11,16 @@ collapses them after its own filters and projection.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplens.sources.schemas import SCHEMAS
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatchError(ValueError):
     """A feed's columns or types differ from the declared schema."""
@@ -45,14 +49,16 @@ def read_feed(
 ) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    With ``validate`` the file's own footer schema is compared first (a
-    metadata-only read), so a file whose columns do not match is rejected
-    instead of silently read as NULLs.
+    With ``validate`` the footer of every file is compared first, so a file whose
+    columns do not match is rejected instead of silently read as NULLs.
     """
     declared = SCHEMAS[name]
     path = table_path(tables_dir, name)
     if validate:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        files = [unquote(file) for file in spark.read.schema(declared).parquet(path).inputFiles()]
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, files or [path]):
+                check_schema(found, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

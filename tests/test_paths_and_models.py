@@ -207,3 +207,13 @@ def test_path_parts_concatenate_to_the_path(spark, odd):
     got = {r["website_session_id"]: (r["n"], r["path"]) for r in stitched.collect()}
     assert got == whole
     assert parts.groupBy("website_session_id").count().where("count > 1").count() > 0
+
+
+def test_a_feature_may_have_thousands_of_values(spark):
+    # Invented rows: every page but each tenth converts half of the time.
+    data = spark.range(24_000).selectExpr(
+        "concat('/page-', id % 6000) AS page", "CAST(id % 6000 % 10 != 0 AND id < 12000 AS INT) AS label"
+    )
+    scored = models.fit_logistic_probability(data, "label", ["page"]).groupBy("page").agg(F.max("probability"))
+    found = {int(page[6:]) % 10 == 0: p for page, p in scored.collect()}
+    assert found[True] < 0.05 and abs(found[False] - 0.5) < 0.05

@@ -43,6 +43,18 @@ def test_a_feed_with_other_columns_is_rejected(spark, tiny, scratch):
         loading.load_shop_tables(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out"))
 
 
+def test_one_bad_file_among_good_ones_is_rejected(spark, tiny, scratch):
+    # A made-up delivery: the second file lacks the price and has another name for the buyer.
+    path = os.path.join(scratch, "mixed", "shop_orders.parquet")
+    good = read_feed(spark, tiny, "shop_orders")
+    good.coalesce(1).write.parquet(path)
+    assert read_feed(spark, os.path.dirname(path), "shop_orders", validate=True).count() == good.count()
+    good.drop("price_usd").withColumnRenamed("user_id", "buyer").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        loading.load_shop_orders(spark, os.path.dirname(path), os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
+
+
 def test_every_pageview_lands_in_exactly_one_table(spark, odd, scratch):
     clean = loading.load_website_pageviews(spark, odd, scratch)
     quarantine = spark.read.parquet(loading.quarantine_path(scratch, "website_pageviews"))
