@@ -29,11 +29,13 @@ WIDTH = 5
 #: Similarity, as a ratio of whole numbers.
 LEAST_SHARED, OF_ALL = 80, 100
 FRAGMENTS = 8
+#: So many fragments are counted first; most pairs already differ too much there.
+FIRST_FRAGMENTS = 2
 #: A shingle is frequent if it is in more than one of so many documents, which
 #: bounds how many frequent ones there can be, whatever the corpus.
 FREQUENT = 10_000
 _BLOCK_SHINGLES = 4_000_000
-_SIGNATURE_LONGS = 16
+_SIGNATURE_LONGS = 8
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -45,7 +47,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def signature(values: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each of 1,024 slots.  Two sets
+    """The parity of the number of shingles in each of 512 slots.  Two sets
     differ in at least as many shingles as their signatures differ in bits."""
     slots = 64 * _SIGNATURE_LONGS
     return np.packbits(np.bincount((values % np.uint64(slots)).astype(np.int64), minlength=slots) & 1 == 1).view(np.int64)
@@ -188,23 +190,33 @@ def similar(docs: DataFrame, pairs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = [
-                len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), True))
-                for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True)
-            ]
-            yield batch.drop_columns(["of_a", "of_b"]).append_column("shared", pa.array(shared, pa.int64()))
+            apart = []
+            for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                apart.append(len(x) + len(y) - 2 * len(np.intersect1d(x, y, True)))
+            yield batch.drop_columns(["of_a", "of_b"]).append_column("apart", pa.array(apart, pa.int64()))
+
+    def differing(pairs: DataFrame, fragments: str) -> DataFrame:
+        """Pairs that may be similar by the shingles that only one of them has."""
+        both = pairs.join(side("a").where(fragments), "a").join(side("b").where(fragments), ["b", "fragment"])
+        partial = both.select("a", "b", "n_a", "n_b", "before", "of_a", "of_b").mapInArrow(
+            count, "a long, b long, n_a long, n_b long, before long, apart long"
+        )
+        total = partial.groupBy("a", "b", "n_a", "n_b").agg((F.max("before") + F.sum("apart")).alias("before"))
+        return total.where((OF_ALL + LEAST_SHARED) * F.col("before") <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
+
+    first = differing(pairs.withColumn("before", F.lit(0).cast("long")), f"fragment < {FIRST_FRAGMENTS}")
+    return differing(saved(first.select("a", "b", "before"), "shingle-likely"), f"fragment >= {FIRST_FRAGMENTS}")
+
 
-    both = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select("a", "b", "n_a", "n_b", "of_a", "of_b")
-    partial = both.mapInArrow(count, "a long, b long, n_a long, n_b long, shared long")
-    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-    return total.where(OF_ALL * F.col("shared") >= LEAST_SHARED * (F.col("n_a") + F.col("n_b") - F.col("shared")))
+def _sizes_fit() -> Column:
+    return OF_ALL * F.least("n_a", "n_b") >= LEAST_SHARED * F.greatest("n_a", "n_b")
 
 
 def _possible() -> Column:
     """Whether sizes and signatures leave the similarity of ``a`` and ``b`` open."""
-    fits = OF_ALL * F.least("n_a", "n_b") >= LEAST_SHARED * F.greatest("n_a", "n_b")
     apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(_SIGNATURE_LONGS))
-    return fits & ((OF_ALL + LEAST_SHARED) * apart <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
+    return _sizes_fit() & ((OF_ALL + LEAST_SHARED) * apart <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -245,8 +257,9 @@ def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     first = saved(first.join(sets, "doc_id", "left_semi"), "shingle-prefixes")
 
     # First, all documents of a shingle against one of them.
-    hub = first.groupBy("shingle").agg(F.min("doc_id").alias("a"))
-    near = _ordered(first.join(hub, "shingle").select("a", F.col("doc_id").alias("b")))
+    hub = first.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
+    near = first.withColumnsRenamed({"doc_id": "b", "n": "n_b"}).join(hub, "shingle")
+    near = _ordered(near.withColumns({"a": F.col("hub.doc_id"), "n_a": F.col("hub.n")}).where(_sizes_fit()))
     near = near.join(side("a"), "a").join(side("b"), "b").where(_possible())
     tried = saved(near.select("a", "b").distinct(), "shingle-pairs")
     links = saved(similar(docs, tried, width).select("a", "b"), "shingle-links")
