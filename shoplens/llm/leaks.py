@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents.
 
-Rare word n-grams of the items are seeds.  Where a document has one, its words
-around the seed are aligned with the item's by the Smith-Waterman algorithm, so
-that edited and paraphrased copies score too.
+The word n-grams of the items are seeds, frequent ones too, since an edited copy
+may have no others left.  Where a document has one and enough of the item's words
+around it, these words are aligned with the item's by the Smith-Waterman
+algorithm, so that edited and paraphrased copies score too.
 """
 
 from __future__ import annotations
@@ -69,6 +70,20 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _passages(item: np.ndarray, words: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, float]]:
+    """Where the item is between two words of a text, and its share of the best score."""
+    # A passage has at least that share of the item's words.
+    if np.count_nonzero(np.isin(words[low:high], item)) < LEAST_SCORE * len(item):
+        return
+    score, end = align(item, words[low:high])
+    share = score / (MATCH * len(item))
+    if share >= LEAST_SCORE:
+        start = low + end - align(item[::-1], words[low : low + end][::-1])[1]
+        yield start, low + end, share
+        yield from _passages(item, words, low, start)
+        yield from _passages(item, words, low + end, high)
+
+
 def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterator[tuple[int, float, int, int]]:
     """The items found in a text: item, score, and the passage's byte offsets.  An
     item in several places is found in each."""
@@ -79,7 +94,7 @@ def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterato
     begin = at - seeds.position[seed]
     order = np.lexsort((begin, seeds.item[seed]))
     found, begin = seeds.item[seed][order], begin[order]
-    passages: dict[tuple, float] = {}
+    passages: set[tuple[int, int, int, float]] = set()
     until = (-1, 0)
     for number, first in zip(found.tolist(), begin.tolist(), strict=True):
         size = len(items[number])
@@ -87,47 +102,28 @@ def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterato
             continue  # the window before has this seed's passage
         margin = size // 2 + 2
         until = number, first + margin // 2
-        low, high = max(0, first - margin), first + size + 2 * margin
-        score, end = align(items[number], words[low:high])
-        share = score / (MATCH * size)
-        if share >= LEAST_SCORE:
-            back = align(items[number][::-1], words[low : low + end][::-1])[1]
-            passages[number, int(starts[low + end - back]), int(ends[low + end - 1])] = share
-    for (number, start, end), share in passages.items():
-        yield number, share, start, end
-
-
-def _rare_seeds(docs: DataFrame, items: list[np.ndarray]) -> Seeds:
-    """The rarer half of each item's n-grams, by the number of documents."""
-    sizes = [len(grams(words)) for words in items]
-    every = Seeds.of(
-        np.concatenate([grams(words) for words in items]),
+        low, high = max(0, first - margin), max(0, first + size + 2 * margin)
+        passages.update((number, start, -end, share) for start, end, share in _passages(items[number], words, low, high))
+    last = (-1, 0)
+    for number, start, end, share in sorted(passages):
+        if last[0] != number or -end > last[1]:  # else a window's edge cut a longer passage
+            last = number, -end
+            yield number, share, int(starts[start]), int(ends[-end - 1])
+
+
+def _seeds(items: list[np.ndarray]) -> Seeds:
+    """All n-grams of the items."""
+    found = [grams(words) for words in items]
+    sizes = [len(hashes) for hashes in found]
+    return Seeds.of(
+        np.concatenate(found),
         np.repeat(np.arange(len(items)), sizes),
         np.concatenate([np.arange(n) for n in sizes]),
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.hashes), np.int64)
-        for batch in batches:
-            for text in texts(batch.column("text")):
-                words = word_hashes(text, punctuation=True)[2]
-                if len(words):
-                    total[np.unique(every.find(grams(words))[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    often = np.zeros(len(every.hashes), np.int64)
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-    for seed, n in counts.collect():
-        often[seed] = n
-    order = np.lexsort((every.position, often, every.item))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rare = np.sort(order[rank <= np.repeat(sizes, sizes) // 2])
-    return Seeds.of(every.hashes[rare], every.item[rare], every.position[rare])
-
 
 def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
-    seeds = _rare_seeds(docs, items)
+    seeds = _seeds(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +184,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     All rows and columns stay; a text may become empty, and a null one stays null.
     """
     for _, items in _blocks(benchmark):
-        docs = docs.withColumn("text", _cutter(items, _rare_seeds(docs, items))("text"))
+        docs = docs.withColumn("text", _cutter(items, _seeds(items))("text"))
     return docs
 
 

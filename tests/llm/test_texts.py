@@ -38,6 +38,20 @@ def test_leaks_find_full_and_edited_copies(spark):
     assert leaks.find_leaks(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_find_copies_with_every_fifth_word_changed(spark):
+    items = [" ".join(words(seed, 40, 5000)) for seed in range(10)]
+    # The edits are made up for the test; the items' other n-grams are in no document.
+    edited = [" ".join("changed" if k % 5 == 2 else w for k, w in enumerate(item.split())) for item in items]
+    texts = [f"before {a} between {b} after" for a, b in zip(edited, items[1:] + items[:1], strict=True)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    for some in (edited, texts):
+        found = leaks.find_leaks(docs(spark, some), benchmark).collect()
+        expected = [(k + 1, k) for k in range(10)]
+        if some is texts:
+            expected += [(k + 1, (k + 1) % 10) for k in range(10)]
+        assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # The insults are invented words; each has endings, as in an inflected language.
     draw = random.Random(2)
