@@ -1,8 +1,9 @@
 """Removing text that repeats across documents.
 
-Texts are cut into units, the sentences of each line.  Units are normalised and
-hashed, equal hashes meet in one global grouping, and all but the earliest
-occurrence are cut out of their documents.
+Texts are cut into units, the sentences of each line.  Long sentences, whole
+lines and runs of short sentences are normalised and hashed, equal hashes meet in
+one global grouping, and all but the earliest occurrence are cut out of their
+documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import mix, texts, word_hashes
 from shoplens.llm.work import saved
 
-#: Shorter units repeat by chance; they go only along with their neighbours.
+#: Shorter sentences repeat by chance; they count as whole lines or with their neighbours.
 LEAST_WORDS = 5
 
 _LINE_END = np.zeros(256, bool)
@@ -28,33 +29,98 @@ _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Sentence ends of other scripts, which no space follows, and ASCII ones of the same length.
+_OTHER_ENDS = {"。": b".  ", "！": b"!  ", "？": b"?  ", "।": b".  "}
+_ORDER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Units(NamedTuple):
-    """A text's units: where each begins (byte offset), its number of words and
-    its hash.  Units cover the text; each ends where the next one begins."""
+    """A text's units: where each begins (byte offset), its number of words, its
+    hash and its line.  Units cover the text; each ends where the next one begins."""
 
     starts: np.ndarray
     words: np.ndarray
     hashes: np.ndarray
+    lines: np.ndarray
+
+
+def _unspaced_letters(text: np.ndarray) -> np.ndarray:
+    """Where the letters of scripts without spaces between words begin: Chinese,
+    Japanese, Thai, Lao, Burmese and Khmer."""
+    at = np.flatnonzero(text[:-1] >= 0xE0)
+    lead, then = text[at], text[at + 1]
+    east = ((lead >= 0xE3) & (lead <= 0xE9) & ((lead > 0xE3) | (then > 0x80))) | ((lead == 0xF0) & (then >= 0xA0))
+    thai_lao = (lead == 0xE0) & (then >= 0xB8) & (then <= 0xBB)
+    return at[east | thai_lao | ((lead == 0xE1) & ((then <= 0x82) | (then == 0x9E) | (then == 0x9F)))]
+
+
+def _hashed(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One hash for the ordered values of each group."""
+    place = np.arange(len(values)) - np.repeat(first, counts)
+    return mix(np.add.reduceat(mix(values + place.astype(np.uint64) * _ORDER), first))
 
 
 def units(text: np.ndarray) -> Units:
     """Cut the UTF-8 bytes of a text after line ends and after the white space
     that follows a sentence.  Case, punctuation and white space don't count for
-    the hash."""
+    the hash.  In scripts without spaces each letter counts as a word."""
+    other = len(text) > 0 and text.max() >= 0xE0
+    if other:
+        data = text.tobytes()
+        for mark, end in _OTHER_ENDS.items():
+            data = data.replace(mark.encode(), end)
+        text = np.frombuffer(data, np.uint8)
     starts, _, words = word_hashes(text, punctuation=True)
     if not len(words):
-        return Units(*(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64))
+        none = np.zeros(0, np.int64)
+        return Units(none, none, np.zeros(0, np.uint64), none)
     ends = np.flatnonzero(_LINE_END[text[:-1]] | (_SENTENCE_END[text[:-1]] & _SPACE[text[1:]])) + 1
     unit = np.searchsorted(ends, starts, "right")
     first = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1]])
     counts = np.diff(np.r_[first, len(words)])
-    place = np.arange(len(words)) - np.repeat(first, counts)
-    hashes = mix(np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
+    hashes = _hashed(words, first, counts)
     begins = starts[first].copy()
+    lines = np.searchsorted(np.flatnonzero(_LINE_END[text]), begins)
     begins[0] = 0
-    return Units(begins, counts, hashes)
+    if other:
+        letters = np.searchsorted(_unspaced_letters(text), np.r_[begins, len(text)])
+        counts = np.maximum(counts, np.diff(letters))
+    return Units(begins, counts, hashes, lines)
+
+
+def passages(found: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is compared with other texts: first unit, number of units and hash.
+
+    These are the long units, the lines of short ones, and the shortest runs of
+    neighbouring short units that begin or end at each and are long together.
+    """
+    count = len(found.words)
+    short, every = found.words < LEAST_WORDS, np.arange(count)
+    if not short.any():
+        return every, np.ones(count, np.int64), found.hashes
+    line = np.flatnonzero(np.r_[True, found.lines[1:] != found.lines[:-1]])
+    line_end = np.r_[line[1:], count]
+    whole = np.logical_and.reduceat(short, line)
+    begin, end = [every[~short], line[whole]], [every[~short] + 1, line_end[whole]]
+
+    alone = np.repeat(line_end - line == 1, line_end - line)
+    if not alone[short].all():
+        total, parts = np.r_[0, np.cumsum(found.words)], np.r_[0, np.cumsum(~alone)]
+        run_begin = np.maximum.accumulate(np.where(short, 0, every + 1))[short]
+        run_end = np.minimum.accumulate(np.where(short, count, every)[::-1])[::-1][short]
+        at = every[short]
+        until = np.searchsorted(total, total[at] + LEAST_WORDS)
+        since = np.searchsorted(total, total[at + 1] - LEAST_WORDS, "right") - 1
+        for a, b, inside in ((at, until, until <= run_end), (since, at + 1, since >= run_begin)):
+            a, b = a[inside], b[inside]
+            several = parts[b] > parts[a]  # else all are lines of their own
+            begin.append(a[several])
+            end.append(b[several])
+    begin, end = np.divmod(np.unique(np.concatenate(begin) * (count + 1) + np.concatenate(end)), count + 1)
+    sizes = end - begin
+    first = np.cumsum(sizes) - sizes
+    members = np.repeat(begin - first, sizes) + np.arange(sizes.sum())
+    return begin, sizes, np.where(sizes == 1, found.hashes[begin], _hashed(found.hashes[members], first, sizes))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -62,21 +128,21 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids, keys = batch.column("doc_id"), batch.column("doc_key")
             for at in range(0, len(ids), 1000):
-                found = [units(text) for text in texts(batch.column("text").slice(at, 1000))]
-                long = [np.flatnonzero(u.words >= LEAST_WORDS) for u in found]
-                rows = pa.array(np.repeat(np.arange(at, at + len(found)), [len(x) for x in long]))
-                hashes = np.concatenate([u.hashes[x] for u, x in zip(found, long, strict=True)])
+                found = [passages(units(text)) for text in texts(batch.column("text").slice(at, 1000))]
+                rows = pa.array(np.repeat(np.arange(at, at + len(found)), [len(first) for first, _, _ in found]))
+                first, sizes, hashes = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes.view(np.int64)),
                         ids.take(rows),
                         keys.take(rows),
-                        pa.array(np.concatenate(long), pa.int32()),
+                        pa.array(first, pa.int32()),
+                        pa.array(sizes, pa.int32()),
                     ],
-                    names=["hash", "doc_id", "doc_key", "unit"],
+                    names=["hash", "doc_id", "doc_key", "unit", "units"],
                 )
 
-    return docs.mapInArrow(each, "hash long, doc_id long, doc_key long, unit int")
+    return docs.mapInArrow(each, "hash long, doc_id long, doc_key long, unit int, units int")
 
 
 def cut(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, list[dict]]:
@@ -88,13 +154,13 @@ def cut(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, list
     found = units(np.frombuffer(data, np.uint8))
     gone = np.zeros(len(found.starts) + 2, bool)
     gone[np.asarray(repeated) + 1] = True
-    # Short units go with the rest of their line, or with both neighbours.
-    line = np.r_[-1, np.searchsorted(np.flatnonzero(_LINE_END[np.frombuffer(data, np.uint8)]), found.starts), -1]
+    # Short units also go with the rest of their line.
+    line = np.r_[-1, found.lines, -1]
     short = np.flatnonzero(np.r_[False, found.words < LEAST_WORDS, False] & ~gone)
     for run in np.split(short, np.flatnonzero((np.diff(short) > 1) | (np.diff(line[short]) > 0)) + 1) if len(short) else []:
         before, after = run[0] - 1, run[-1] + 1
         beside = [gone[x] for x in (before, after) if line[x] == line[run[0]]]
-        gone[run] = all(beside) if beside else gone[before] and gone[after]
+        gone[run] = bool(beside) and all(beside)
     edges = np.flatnonzero(np.diff(gone.astype(np.int8)))
     bounds = np.r_[found.starts, len(data)]
     spans, kept, at, chars = [], [], 0, 0
@@ -110,6 +176,9 @@ def cut(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, list
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated sentences and lines out of all documents but the first.
 
+    A line counts however short it is.  A sentence of fewer than five words that
+    shares its line counts together with the short ones beside it.
+
     ``docs`` needs ``doc_id`` and ``text``.  The result has its rows and columns,
     with the shorter ``text``, and ``removed``: the spans cut out, as character
     offsets into the original text (a column of that name is replaced).  The
@@ -125,6 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "doc_key", "unit")
     first = found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = found.join(saved(first, "repeats-first"), "hash").where(~place.eqNullSafe(F.col("first")))
+    again = again.select("doc_key", F.explode(F.expr("sequence(unit, unit + units - 1)")).alias("unit"))
     again = again.groupBy("doc_key").agg(F.collect_set("unit").alias("repeated"))
 
     @F.pandas_udf("text string, removed array<struct<start: long, end: long>>")

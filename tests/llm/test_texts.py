@@ -24,6 +24,27 @@ def test_repeats_keep_the_first_occurrence_and_its_offsets(spark):
     assert repeats.remove_repeats(docs(spark, [])).count() == 0
 
 
+def test_repeats_of_short_lines_and_sentences(spark):
+    verse = "Red kite\nblue sky above\nslow\nwind over hills\n"
+    calls = "Stop there. Wait. Look left. Now run. "
+    chinese = "今天的天气非常好。"
+    texts = [
+        f"The first document begins with these words.\n{verse}All rights reserved",
+        f"{verse}Another one\nhas its own lines.\nAll rights reserved",
+        f"A unique sentence stands before the calls. {calls}Then another unique sentence follows here.",
+        f"Something else is said before them. {calls}And something else is said after them.",
+        f"我们昨天去了公园。{chinese}",
+        f"{chinese}他们明天要去学校。",
+    ]
+    found = [r.text for r in repeats.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert found[::2] == texts[::2]
+    assert found[1::2] == [
+        "Another one\nhas its own lines.\n",
+        "Something else is said before them. And something else is said after them.",
+        "他们明天要去学校。",
+    ]
+
+
 def test_leaks_find_full_and_edited_copies(spark):
     items = [" ".join(words(seed, 30, 5000)) for seed in range(20)]
     edited = items[1].split()
