@@ -30,14 +30,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies, the one with the smallest id.
 
-    Documents without an id or without words are all kept; of rows that repeat
-    an id, all or none stay.
+    Rows that repeat an id or have none are compared like any others.  Of blank
+    texts, one row of each id stays, and every row without an id.
     """
-    groups = shingle_join.linked_documents(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(saved(copies, "near-copies"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    # Saved, so that each row keeps its key.
+    rows = saved(rows.withColumn("key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = shingle_join.linked_documents(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    members = groups.withColumnRenamed("doc_id", "key").join(rows.select("key", "row.doc_id"), "key")
+    blank = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    group = F.struct(blank.alias("blank"), F.when(blank, F.col("doc_id")).otherwise(F.col("component_id")).alias("id"))
+    members = saved(members.select("key", "doc_id", group.alias("group")), "near-copy-groups")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = members.groupBy("group").agg(F.min(place)["key"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = members.join(saved(first.drop("n"), "first-copies"), "group").where("key != first").select("key")
+    return rows.join(saved(copies, "near-copies"), "key", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

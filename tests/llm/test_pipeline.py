@@ -5,10 +5,20 @@ from __future__ import annotations
 import os
 
 import pytest
+from rows import words
 
 import corpus_pipeline
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three = (" ".join(words(seed, 60)) for seed in range(3))
+    rows = [(5, one), (5, one), (4, one + " more"), (None, one), (None, two), (None, two), (7, three), (7, "other"), (8, ""), (8, ""), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, table, "").collect()
+    expected = [(4, one + " more"), (None, two), (7, three), (7, "other"), (8, ""), (9, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_stages_keep_columns_and_drop_copies(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
