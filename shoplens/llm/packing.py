@@ -9,6 +9,7 @@ Every task fills its own sequences, so nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -40,12 +41,17 @@ class ByteTokenizer(dict):
 
     A single space always begins a word in this vocabulary, so a text without
     runs of white space can be encoded word by word; other texts are encoded
-    whole.  A fixed number of words is remembered.
+    whole.  A fixed number of words is remembered.  Texts that hold one of the
+    vocabulary's added tokens, such as ``<|endoftext|>``, are left to the
+    vocabulary's own tokenizer.
     """
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, vocabulary_file: str, ranks_file: str):
         import tiktoken
 
+        self._vocabulary_file, self._whole = vocabulary_file, None
+        with open(vocabulary_file, encoding="utf-8") as vocabulary:
+            self._added = [token["content"] for token in json.load(vocabulary)["added_tokens"]]
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
@@ -61,7 +67,15 @@ class ByteTokenizer(dict):
             self[word] = ids
         return ids
 
+    def _encode_added(self, text: str) -> bytes:
+        from tokenizers import Tokenizer
+
+        self._whole = self._whole or Tokenizer.from_file(self._vocabulary_file)
+        return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return self._encode_added(text)
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             with suppress(_RunOfSpaces):
@@ -71,7 +85,7 @@ class ByteTokenizer(dict):
 
 @lru_cache(maxsize=2)
 def tokenizer(folder: str) -> ByteTokenizer:
-    return ByteTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return ByteTokenizer(*(os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken")))
 
 
 def cuts(length: int, capacity: int) -> Iterator[int]:

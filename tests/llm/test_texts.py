@@ -117,6 +117,8 @@ def test_packed_pieces_hold_every_token_once(spark):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     texts = [None, "", "A  short\ntext’s end.  ", *(" ".join(words(k, 10 * k)) for k in range(1, 60)), "x y " * 20_000]
+    # Made up for the test: texts that hold the vocabulary's own end mark.
+    texts += ["one <|endoftext|> two", "<|endoftext|><|endoftext|>  a"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     pieces = packing.pack(docs(spark, texts), folder).collect()
     taken, used = {}, {}
