@@ -23,8 +23,9 @@ SHARD_VECTORS, SHARD_BYTES = 8192, 1 << 26
 #: Links of a node, and how many times smaller each layer is than the one below.
 DEGREE, LAYER_RATIO = 24, 16
 BEAM, BUILD_BEAM = 32, 48
-#: The share of exact links that a search of so many audited vectors must find.
-AUDIT_RECALL, AUDITED = 0.99, 128
+#: The share of their nearest neighbours, and of their links, that a search of so
+#: many audited vectors must find.
+AUDIT_RECALL, AUDITED, AUDIT_NEIGHBOURS = 0.99, 128, 8
 _QUERIES = 128
 _STEP = 8
 
@@ -179,25 +180,41 @@ def _spread(small: Graph, queries: np.ndarray, found: np.ndarray, least: float)
     return np.concatenate([row, *rows]), np.concatenate([node, *nodes])
 
 
-def links_between(queries: np.ndarray, graph: Graph) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def links_between(queries: np.ndarray, graph: Graph, own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a query and a node of the graph, block by block, whose cosine is
-    high enough.  Both hold unit vectors in double precision."""
+    high enough.  Both hold unit vectors in double precision; ``own`` says that the
+    queries are the graph's vectors."""
     narrow, least = queries.astype(np.float32), np.float32(LEAST_COSINE - 1e-5)
     small = graph._replace(vectors=graph.vectors.astype(np.float32))
 
     def near(some: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         # The first nodes are those of the upper layers, then a random choice of the rest.
         entries = np.where(narrow[some] @ small.vectors[:width].T >= least, np.arange(min(width, len(small.vectors))), -1)
-        found = _distinct(np.concatenate([small.find(narrow[some], BEAM), entries], axis=1))
+        found = entries
+        if width < len(small.vectors):
+            found = _distinct(np.concatenate([small.find(narrow[some], width), entries], axis=1))
         row, node = _spread(small, narrow[some], found, least)
         cosine = np.einsum("nd,nd->n", queries[some[row]], graph.vectors[node])
         return some[row[cosine >= LEAST_COSINE]], node[cosine >= LEAST_COSINE]
 
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    exact = np.count_nonzero(queries[audited] @ graph.vectors.T >= LEAST_COSINE)
+    closeness = queries[audited] @ graph.vectors.T
+    if own:
+        closeness[np.arange(len(audited)), audited] = -2
+    exact = np.count_nonzero(closeness >= LEAST_COSINE)
+    nearest = _top(closeness, AUDIT_NEIGHBOURS)
+
+    def passes(width: int) -> bool:
+        found = small.find(narrow[audited], width)
+        if (nearest[:, :, None] == found[:, None, :]).any(axis=2).mean() < AUDIT_RECALL:
+            return False
+        query, node = near(audited, width)
+        return np.count_nonzero((query != node) | (not own)) >= AUDIT_RECALL * exact
+
     width = BEAM
-    while width < len(small.vectors) and len(near(audited, width)[0]) < AUDIT_RECALL * exact:
-        width *= 2
+    while width < len(small.vectors) and not passes(width):
+        # Comparing all vectors is faster than a very wide beam.
+        width = 2 * width if 16 * width < len(small.vectors) else len(small.vectors)
     for at in range(0, len(queries), _QUERIES):
         yield near(np.arange(at, min(len(queries), at + _QUERIES)), width)
 
@@ -256,7 +273,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strict=True,
     )
     layers = [np.frombuffer(links, np.int32).reshape(-1, DEGREE) for links in rows[-1]["layers"]]
-    for query, node in links_between(units[0], Graph(units[1], layers)):
+    for query, node in links_between(units[0], Graph(units[1], layers), own=len(rows) == 1):
         if len(rows) == 1:
             query, node = query[query < node], node[query < node]  # each end finds the other
         values = ids[0][query], ids[1][node], copies[0][query], copies[1][node]

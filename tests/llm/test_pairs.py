@@ -75,6 +75,18 @@ def test_graph_search_finds_all_links_of_dense_and_sparse_groups():
     assert found <= exact and len(found) >= 0.98 * len(exact)
 
 
+def test_search_widens_where_audited_vectors_have_no_links():
+    draw = np.random.default_rng(3)
+    vectors, queries = (draw.normal(size=(n, 32)) for n in (3000, 500))
+    queries[[1, 2, 5, 6]] = vectors[[2001, 2002, 2005, 2006]]
+    vectors, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, queries))
+    graph = build(vectors.astype(np.float32))._replace(vectors=vectors)
+    # Made up for the test: a graph that has lost all its links.
+    broken = graph._replace(layers=[np.full_like(links, -1) for links in graph.layers])
+    found = [(a, b) for query, node in links_between(queries, broken) for a, b in zip(query.tolist(), node.tolist(), strict=True)]
+    assert sorted(found) == [(1, 2001), (2, 2002), (5, 2005), (6, 2006)]
+
+
 def test_linked_vectors(spark):
     rows = [
         (1, [1.0, 0.0], 1, "x"), (2, [2.0, 0.1], 1, "x"), (3, [2.0, 0.5], 1, "x"), (4, [1.0, 0.0], 2, "x"),
