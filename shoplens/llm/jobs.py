@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, leaks, main_text, near_vectors, packing, repeats, shingle_join, toxicity, urls, warc
+from shoplens.llm import (
+    language,
+    leaks,
+    main_text,
+    near_vectors,
+    packing,
+    phrases,
+    repeats,
+    shingle_join,
+    token_counts,
+    toxicity,
+    urls,
+    warc,
+)
 from shoplens.sources.readers import table_path
 
 
@@ -60,6 +73,17 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors.linked_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
 def _fold(folds: int) -> Column:
     """The part of a split by document id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
