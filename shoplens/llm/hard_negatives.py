@@ -162,16 +162,19 @@ def _best_rows(rows: DataFrame, anchors: DataFrame, keep: int, scale: int, share
         columns = zip(*found, strict=True) if found else [[]] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "target", "vec_id", "score"])
 
-    part = (F.col("label") if same_label else F.lit(0)).alias("part")
-    rows, anchors = rows.select("*", part), anchors.select("*", part)
-    slices = rows.groupBy("part").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).alias("slices"))
-    blocks = anchors.groupBy("part").agg(F.ceil(F.count("*") / ANCHORS_AT_ONCE).alias("blocks"))
-    sizes = saved(slices.join(blocks, "part"), "block-counts")
-    anchors = anchors.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    if same_label:
+        slices = rows.groupBy("label").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).alias("slices"))
+        blocks = anchors.groupBy("label").agg(F.ceil(F.count("*") / ANCHORS_AT_ONCE).alias("blocks"))
+        sizes = saved(slices.join(blocks, "label"), "block-counts")
+        rows, anchors = (df.join(sizes, "label").withColumn("part", F.col("label")) for df in (rows, anchors))
+    else:
+        sizes = {"part": 0, "slices": rows.count() // ROWS_AT_ONCE + 1, "blocks": anchors.count() // ANCHORS_AT_ONCE + 1}
+        rows, anchors = (df.withColumns({name: F.lit(n) for name, n in sizes.items()}) for df in (rows, anchors))
+    anchors = anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     places = [StructField("turn", LongType()), StructField("parent", LongType()), StructField("distance", DoubleType())]
     schema = StructType([*anchors.schema, *places])
     anchors = saved(anchors.groupBy("part", "block").applyInArrow(tree, schema), "anchor-trees")
-    rows = rows.join(sizes, "part").withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices"))
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices"))
     key = ("part", "block", "slice")
     rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy(*key)
     anchors = anchors.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).groupBy(*key)

@@ -30,6 +30,7 @@ _FULL_WORDS = 500_000
 _TOGETHER = 100_000
 #: A phrase is one number: three word ids of 21 bits.
 _BITS = 21
+_IDS = (1 << _BITS) - 1
 #: The id of the end of a piece, which stands in for missing words.
 _END = 0
 #: Lower-cases A-Z and turns all that ends a piece into full stops.
@@ -107,26 +108,23 @@ class PhraseTrie:
 
 
 def _run(lang: str, keys: np.ndarray, counts: np.ndarray, words: pa.Array) -> Iterator[pa.RecordBatch]:
-    """A sorted run with the words spelled out, for phrases of one to three words.
+    """A sorted run with the words spelled out.
 
-    ``head`` holds the first two words, ``last`` the third; the empty phrase
-    counts all words.
+    ``head`` holds the first two words and ``last`` the third, or null where the
+    piece ends.  Single words follow, and the empty phrase that counts them all.
     """
-    if not len(keys):
-        return
-    mask = (1 << _BITS) - 1
-    for length in range(4):
-        cut = keys >> (3 - length) * _BITS
-        starts = np.flatnonzero(np.diff(cut, prepend=-1))
-        totals, cut = np.add.reduceat(counts, starts), cut[starts]
-        if length:
-            whole = cut & mask != _END
-            totals, cut = totals[whole], cut[whole]
-        ids = [pa.array((cut >> (length - 1 - k) * _BITS) & mask) for k in range(length)]
-        spelled = [words.take(i) for i in ids]
-        head = pc.binary_join_element_wise(*spelled[:2], " ") if length else pa.array([""])
-        last = spelled[2] if length == 3 else pa.nulls(len(cut), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cut), pa.string()), head, last, pa.array(totals)], schema=_RUN)
+    first, second, third = (keys >> 2 * _BITS, keys >> _BITS & _IDS, keys & _IDS)
+    pairs = second != _END
+    heads = pc.binary_join_element_wise(words.take(pa.array(first[pairs])), words.take(pa.array(second[pairs])), " ")
+    third = third[pairs]
+    starts = np.flatnonzero(np.diff(first, prepend=-1))
+    singles = np.add.reduceat(counts, starts) if len(starts) else starts
+    for head, last, n in (
+        (heads, words.take(pa.array(third, mask=third == _END)), counts[pairs]),
+        (words.take(pa.array(first[starts])), pa.nulls(len(starts), pa.string()), singles),
+        (pa.array([""]), pa.nulls(1, pa.string()), singles.sum(keepdims=True)),
+    ):
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), head, last, pa.array(n)], schema=_RUN)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +160,20 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     language, if ``least`` times or more; the empty phrase counts all words."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     runs = docs.select(lang, F.col("text").cast("binary")).mapInArrow(_count, "lang string, head string, last string, n long")
-    # Phrases of one subtree meet in one partition.
-    merged = runs.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
-    return merged.where((F.col("n") >= least) | (F.col("head") == "")).select(
-        "lang", F.concat_ws(" ", "head", "last").alias("phrase"), "n"
+    # The phrases of a subtree meet in one partition.
+    runs = runs.repartition("lang", "head")
+    # Needing all columns here too, the two uses of the runs share one shuffle.
+    heads = runs.groupBy("lang", "head").agg(F.sum("n").alias("total"), F.count("last").alias("longer"))
+    heads = heads.where((F.col("total") >= least) | ((F.col("head") == "") & (F.col("longer") == 0))).drop("longer")
+    # A phrase is at most as frequent as its first two words.
+    whole = runs.join(heads.hint("shuffle_hash"), ["lang", "head"]).groupBy("lang", "head", "total", "last")
+    whole = whole.agg(F.sum("n").alias("n"))
+    both = F.array(
+        F.struct(F.col("head").alias("phrase"), F.col("total").alias("n")),
+        F.struct(F.concat_ws(" ", "head", "last").alias("phrase"), F.when(F.col("last").isNotNull(), F.col("n")).alias("n")),
     )
+    counts = whole.select("lang", F.inline(both)).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    return counts.groupBy("lang", "phrase").agg(F.max("n").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
