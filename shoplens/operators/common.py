@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 SESSION = "website_session_id"
 PAGEVIEW = "website_pageview_id"
 
+#: Metadata of a key column whose table has one row per key.
+UNIQUE = "unique"
+
 
 def unique(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: repeated deliveries are exact copies of a row,
@@ -27,9 +30,29 @@ def unique(df: DataFrame, key: str) -> DataFrame:
     """
     if key not in df.columns:
         raise ValueError(f"{key!r} is not a column of the frame")
+    if df.schema[key].metadata.get(UNIQUE):
+        return df
     return df.distinct()
 
 
+def without_repeats(feed: DataFrame, key: str) -> DataFrame:
+    """A feed's distinct rows, with a note on the key column that keeps
+    ``unique`` from comparing them again.  Parquet files keep the note."""
+    rest = [c for c in feed.columns if c != key]
+    return feed.distinct().select(F.col(key).alias(key, metadata={UNIQUE: True}), *rest).select(*feed.columns)
+
+
+def hits_of(pageviews: DataFrame, session_ids: DataFrame) -> DataFrame:
+    """The distinct pageviews of some sessions, which may be listed repeatedly.
+
+    One session can hold a large share of all hits.  Both sides enter the join
+    straight from their shuffles and its result is dealt by pageview, so Spark
+    can split such a session over several tasks.
+    """
+    found = pageviews.join(session_ids.select(SESSION), SESSION, "left_semi")
+    return unique(found.repartition(PAGEVIEW), PAGEVIEW)
+
+
 def session_orders(orders: DataFrame) -> DataFrame:
     """Per session: number of distinct orders and their revenue.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import erfc, ratio, segment_predicate, ts
-from shoplens.operators.common import PAGEVIEW, SESSION, session_orders, unique
+from shoplens.operators.common import PAGEVIEW, SESSION, hits_of, session_orders, unique
 
 BILLING_VARIANTS = ("/billing", "/billing-2")
 LANDER_VARIANTS = ("/home", "/lander-1")
@@ -123,12 +123,10 @@ def session_landing_pages(
     choice)."""
     seg = segment if segment is not None else segment_predicate()
     first_pv = start.agg(F.max("first_test_pv")).scalar()
-    segment_ids = unique(
-        sessions.where(seg & (F.col("created_at") < ts(before))).select(SESSION), SESSION
-    )
+    segment_ids = sessions.where(seg & (F.col("created_at") < ts(before)))
     candidate_views = pageviews.where(F.col(PAGEVIEW) >= first_pv).select(SESSION, PAGEVIEW, "pageview_url")
     return (
-        candidate_views.join(segment_ids, SESSION, "left_semi")
+        hits_of(candidate_views, segment_ids)
         .groupBy(SESSION)
         .agg(F.min_by("pageview_url", PAGEVIEW).alias("landing_page"))
         .where(F.col("landing_page").isin(list(variants)))

@@ -46,7 +46,8 @@ def data_quality_report(
 ) -> DataFrame:
     """Counts of rows, distinct ids, repeated rows and dangling references
     per feed: ``table_name, check_name, value``."""
-    session_ids = sessions.select("website_session_id").distinct()
+    # Plain ids, so that Spark can split the join where one session has very many hits.
+    session_ids = sessions.select("website_session_id")
     order_ids = orders.select("order_id").distinct()
     item_ids = items.select("order_item_id").distinct()
     orphan_pageviews = (

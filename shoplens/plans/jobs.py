@@ -29,96 +29,92 @@ from shoplens.sources.readers import new_run_dir, read_feed
 from shoplens.streaming import feeds
 
 
-def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_feed(spark, tables_dir, name, validate=False)
-
-
 # --- traffic -----------------------------------------------------------------
 
 
 def top_traffic_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions before 2012-04-12 by source, campaign and referrer."""
-    return traffic.top_traffic_sources(_feed(spark, tables_dir, "website_sessions"))
+    return traffic.top_traffic_sources(read_feed(spark, tables_dir, "website_sessions"))
 
 
 def channel_conversion_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly conversion rate of the five marketing channels."""
     return traffic.channel_conversion(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def monthly_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sessions, orders and revenue ratios."""
     return traffic.growth_trend(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def quarterly_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly sessions, orders and revenue ratios."""
     return traffic.growth_trend(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders"), "quarter"
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders"), "quarter"
     )
 
 
 def channel_revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue by the channels of the buyers' visits."""
     return traffic.channel_revenue_attribution(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def order_primary_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The primary item of each order, with its buyer."""
-    return sales.order_primary_items(_feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items"))
+    return sales.order_primary_items(read_feed(spark, tables_dir, "shop_orders"), read_feed(spark, tables_dir, "order_items"))
 
 
 def repeat_visitor_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion of first versus repeat visits per quarter and channel."""
     return traffic.repeat_visitor_conversion(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def products_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every view of the /products page."""
-    return traffic.page_views(_feed(spark, tables_dir, "website_pageviews"))
+    return traffic.page_views(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def products_page_clickthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly clickthrough from /products and the orders that followed."""
     return traffic.page_clickthrough(
-        _feed(spark, tables_dir, "website_pageviews"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_pageviews"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per session with channel, pages, orders and revenue."""
     return traffic.session_facts(
-        _feed(spark, tables_dir, "website_sessions"),
-        _feed(spark, tables_dir, "website_pageviews"),
-        _feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "website_sessions"),
+        read_feed(spark, tables_dir, "website_pageviews"),
+        read_feed(spark, tables_dir, "shop_orders"),
     )
 
 
 def channel_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sessions, orders and revenue per channel."""
     return traffic.channel_monthly_kpis(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def bounce_rate_by_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly bounce rate per landing page."""
     return traffic.bounce_rate_by_landing_page(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "website_pageviews")
     )
 
 
 def top_sessions_by_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 sessions with the most pageviews."""
-    return traffic.top_sessions_by_pageviews(_feed(spark, tables_dir, "website_pageviews"))
+    return traffic.top_sessions_by_pageviews(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 # --- sales -------------------------------------------------------------------
@@ -127,36 +123,36 @@ def top_sessions_by_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame
 def order_lines_with_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order line with product name and refund amount."""
     return sales.order_lines_with_refunds(
-        _feed(spark, tables_dir, "shop_orders"),
-        _feed(spark, tables_dir, "order_items"),
-        _feed(spark, tables_dir, "products"),
-        _feed(spark, tables_dir, "order_item_refunds"),
+        read_feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "order_items"),
+        read_feed(spark, tables_dir, "products"),
+        read_feed(spark, tables_dir, "order_item_refunds"),
     )
 
 
 def high_value_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users spending over $90 and users refunded over $40."""
     return sales.high_value_customers(
-        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_item_refunds")
+        read_feed(spark, tables_dir, "shop_orders"), read_feed(spark, tables_dir, "order_item_refunds")
     )
 
 
 def product_revenue_margin_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue and margin of the four products, with totals."""
-    return sales.product_revenue_margin(_feed(spark, tables_dir, "order_items"))
+    return sales.product_revenue_margin(read_feed(spark, tables_dir, "order_items"))
 
 
 def product_refund_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly refund rates per product in the second halves of 2013 and 2014."""
     return sales.product_refund_rates(
-        _feed(spark, tables_dir, "order_items"), _feed(spark, tables_dir, "order_item_refunds")
+        read_feed(spark, tables_dir, "order_items"), read_feed(spark, tables_dir, "order_item_refunds")
     )
 
 
 def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders after 2014-12-05 with each cross-sell line."""
     return sales.cross_sell_pairs(
-        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items")
+        read_feed(spark, tables_dir, "shop_orders"), read_feed(spark, tables_dir, "order_items")
     )
 
 
@@ -168,33 +164,33 @@ def cross_sell_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order with lines, margin, refunds and net revenue."""
     return sales.order_facts(
-        _feed(spark, tables_dir, "shop_orders"),
-        _feed(spark, tables_dir, "order_items"),
-        _feed(spark, tables_dir, "order_item_refunds"),
+        read_feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "order_items"),
+        read_feed(spark, tables_dir, "order_item_refunds"),
     )
 
 
 def product_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and month of sale: lines, revenue, margin and refunds."""
     return sales.product_monthly_kpis(
-        _feed(spark, tables_dir, "order_items"),
-        _feed(spark, tables_dir, "order_item_refunds"),
-        _feed(spark, tables_dir, "products"),
+        read_feed(spark, tables_dir, "order_items"),
+        read_feed(spark, tables_dir, "order_item_refunds"),
+        read_feed(spark, tables_dir, "products"),
     )
 
 
 def customer_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: orders, spend, refunds, net spend and visits."""
     return sales.customer_value_summary(
-        _feed(spark, tables_dir, "shop_orders"),
-        _feed(spark, tables_dir, "order_item_refunds"),
-        _feed(spark, tables_dir, "website_sessions"),
+        read_feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "order_item_refunds"),
+        read_feed(spark, tables_dir, "website_sessions"),
     )
 
 
 def cross_sell_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support, confidence and lift of product pairs bought together."""
-    return sales.cross_sell_pair_affinity(_feed(spark, tables_dir, "order_items"))
+    return sales.cross_sell_pair_affinity(read_feed(spark, tables_dir, "order_items"))
 
 
 # --- document views ----------------------------------------------------------
@@ -202,65 +198,65 @@ def cross_sell_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders from 2012-03-19 up to, not including, 2012-03-25."""
-    return documents.orders_between(_feed(spark, tables_dir, "shop_orders"))
+    return documents.orders_between(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def distinct_utm_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All distinct traffic sources, NULL included."""
-    return documents.distinct_values(_feed(spark, tables_dir, "website_sessions"), "utm_source")
+    return documents.distinct_values(read_feed(spark, tables_dir, "website_sessions"), "utm_source")
 
 
 def orders_for_primary_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose primary product is 1 or 2."""
-    return documents.orders_for_products(_feed(spark, tables_dir, "shop_orders"))
+    return documents.orders_for_products(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def product_order_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id, price and cost of the orders of primary product 4."""
-    return documents.order_costs(_feed(spark, tables_dir, "shop_orders"))
+    return documents.order_costs(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def desktop_gsearch_nonbrand_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Desktop sessions from gsearch nonbrand ads."""
-    return documents.segment_sessions(_feed(spark, tables_dir, "website_sessions"))
+    return documents.segment_sessions(read_feed(spark, tables_dir, "website_sessions"))
 
 
 def basket_size_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue of product-1 orders by number of items."""
-    return documents.revenue_by_basket_size(_feed(spark, tables_dir, "shop_orders"))
+    return documents.revenue_by_basket_size(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def products_with_related_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product with the nested list of its orders."""
     return documents.products_with_orders(
-        _feed(spark, tables_dir, "products"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "products"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def orders_by_primary_product_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per primary product from 2012-03-20 on."""
-    return documents.orders_by_primary_product(_feed(spark, tables_dir, "shop_orders"))
+    return documents.orders_by_primary_product(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def product_margin_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost and margin per product, highest margin first."""
-    return documents.product_margin_ranking(_feed(spark, tables_dir, "order_items"))
+    return documents.product_margin_ranking(read_feed(spark, tables_dir, "order_items"))
 
 
 def sessions_by_utm_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per traffic source, largest first."""
-    return documents.sessions_by_source(_feed(spark, tables_dir, "website_sessions"))
+    return documents.sessions_by_source(read_feed(spark, tables_dir, "website_sessions"))
 
 
 def order_price_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order prices before and after a 10% discount above $48."""
-    return documents.conditional_discount(_feed(spark, tables_dir, "shop_orders"))
+    return documents.conditional_discount(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def order_item_primary_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the primary flags of all its lines, nested."""
     return documents.order_item_flags(
-        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_items")
+        read_feed(spark, tables_dir, "shop_orders"), read_feed(spark, tables_dir, "order_items")
     )
 
 
@@ -270,13 +266,13 @@ def order_item_primary_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def billing_variant_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions and revenue per view of the old and new billing pages."""
     return experiments.variant_revenue(
-        _feed(spark, tables_dir, "website_pageviews"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_pageviews"), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def billing_variant_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing-page views from 2012-10-27 to 2012-11-27."""
-    return experiments.variant_traffic(_feed(spark, tables_dir, "website_pageviews"))
+    return experiments.variant_traffic(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def billing_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,14 +284,14 @@ def billing_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_lander_pageview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First pageview of the new landing page."""
-    return experiments.first_variant_pageview(_feed(spark, tables_dir, "website_pageviews"))
+    return experiments.first_variant_pageview(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def lander_test_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing page of each gsearch nonbrand session in the landing-page test."""
-    pageviews = _feed(spark, tables_dir, "website_pageviews")
+    pageviews = read_feed(spark, tables_dir, "website_pageviews")
     return experiments.session_landing_pages(
-        _feed(spark, tables_dir, "website_sessions"),
+        read_feed(spark, tables_dir, "website_sessions"),
         pageviews,
         experiments.first_variant_pageview(pageviews),
     )
@@ -304,21 +300,21 @@ def lander_test_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame
 def landing_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, orders and conversion per landing page of the test."""
     return experiments.landing_page_conversion(
-        lander_test_landing_pages(spark, tables_dir), _feed(spark, tables_dir, "shop_orders")
+        lander_test_landing_pages(spark, tables_dir), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
 def last_home_control_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest gsearch nonbrand session before 2012-11-27 that saw /home."""
     return experiments.last_control_session(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "website_pageviews")
     )
 
 
 def sessions_since_lander_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gsearch nonbrand sessions after the last one sent to /home."""
     return experiments.sessions_since_test(
-        _feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
+        read_feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
     )
 
 
@@ -334,16 +330,16 @@ def lander_test_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.incremental_revenue(
         lander_test_incremental_orders(spark, tables_dir),
         experiments.later_sessions(
-            _feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
+            read_feed(spark, tables_dir, "website_sessions"), last_home_control_session(spark, tables_dir)
         ),
-        _feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "shop_orders"),
     )
 
 
 def lander_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-proportion z-test of the landing-page test."""
     return experiments.two_proportion_test(
-        lander_test_landing_pages(spark, tables_dir), _feed(spark, tables_dir, "shop_orders")
+        lander_test_landing_pages(spark, tables_dir), read_feed(spark, tables_dir, "shop_orders")
     )
 
 
@@ -353,7 +349,7 @@ def lander_test_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lander_funnel_pageview_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel-page flags of each pageview of the landing-page test."""
     return funnels.pageview_step_flags(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "website_pageviews")
     )
 
 
@@ -375,14 +371,14 @@ def lander_funnel_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame
 def ordered_funnel_by_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ordered funnel per landing page."""
     return funnels.ordered_funnel_by_landing_page(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "website_pageviews")
     )
 
 
 def ordered_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ordered funnel per marketing channel."""
     return funnels.ordered_funnel_by_channel(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "website_pageviews")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "website_pageviews")
     )
 
 
@@ -391,23 +387,23 @@ def ordered_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session's click path as an ordered list of URLs."""
-    return paths.session_paths(_feed(spark, tables_dir, "website_pageviews"))
+    return paths.session_paths(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def session_path_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session's click path as ordered parts of bounded size."""
-    return paths.session_path_parts(_feed(spark, tables_dir, "website_pageviews"))
+    return paths.session_path_parts(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct page-to-page transitions within sessions."""
-    return paths.page_transition_counts(_feed(spark, tables_dir, "website_pageviews"))
+    return paths.page_transition_counts(read_feed(spark, tables_dir, "website_pageviews"))
 
 
 def page_conversion_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of reaching the thank-you page from each page."""
     return paths.page_conversion_probability(
-        _feed(spark, tables_dir, "website_pageviews"), new_run_dir(spark, "page_conversion_probability")
+        read_feed(spark, tables_dir, "website_pageviews"), new_run_dir(spark, "page_conversion_probability")
     )
 
 
@@ -464,8 +460,8 @@ def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame
     out = new_run_dir(spark, "clustered")
     size = _input_bytes(spark, f"{tables_dir.rstrip('/')}/website_pageviews.parquet")
     buckets = max(1, min(MAX_BUCKETS, size // BYTES_PER_BUCKET + 1))
-    pageviews = _feed(spark, tables_dir, "website_pageviews").distinct()
-    sessions = _feed(spark, tables_dir, "website_sessions").distinct()
+    pageviews = read_feed(spark, tables_dir, "website_pageviews").distinct()
+    sessions = read_feed(spark, tables_dir, "website_sessions").distinct()
     with ThreadPoolExecutor(max_workers=2) as pool:
         session_table = pool.submit(
             layout.write_clustered,
@@ -487,7 +483,7 @@ def merge_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the order feed into an empty orders table, then apply the
     same delivery again (a no-op); returns the table."""
     target = new_run_dir(spark, "orders_table")
-    delivery = _feed(spark, tables_dir, "shop_orders")
+    delivery = read_feed(spark, tables_dir, "shop_orders")
     merge.merge_orders(spark, target, delivery)
     merge.merge_orders(spark, target, delivery)
     return merge.read_orders_table(spark, target)
@@ -553,46 +549,46 @@ def incremental_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sessions and estimated distinct visitors."""
-    return sketches.approx_distinct_users_by_month(_feed(spark, tables_dir, "website_sessions"))
+    return sketches.approx_distinct_users_by_month(read_feed(spark, tables_dir, "website_sessions"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per product."""
-    return sketches.approx_order_value_quantiles(_feed(spark, tables_dir, "shop_orders"))
+    return sketches.approx_order_value_quantiles(read_feed(spark, tables_dir, "shop_orders"))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct ids, repeats and orphans per feed."""
     return quality.data_quality_report(
-        *[_feed(spark, tables_dir, name) for name in loading.FEEDS]
+        *[read_feed(spark, tables_dir, name) for name in loading.FEEDS]
     )
 
 
 def session_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned probability that a session places an order."""
     return models.session_conversion_model(
-        _feed(spark, tables_dir, "website_sessions"),
-        _feed(spark, tables_dir, "website_pageviews"),
-        _feed(spark, tables_dir, "shop_orders"),
+        read_feed(spark, tables_dir, "website_sessions"),
+        read_feed(spark, tables_dir, "website_pageviews"),
+        read_feed(spark, tables_dir, "shop_orders"),
     )
 
 
 def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned probability that an order line is refunded."""
     return models.refund_risk_model(
-        _feed(spark, tables_dir, "order_items"), _feed(spark, tables_dir, "order_item_refunds")
+        read_feed(spark, tables_dir, "order_items"), read_feed(spark, tables_dir, "order_item_refunds")
     )
 
 
 def customer_rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers segmented by recency, frequency and value."""
     return models.customer_rfm_clusters(
-        _feed(spark, tables_dir, "shop_orders"), _feed(spark, tables_dir, "order_item_refunds")
+        read_feed(spark, tables_dir, "shop_orders"), read_feed(spark, tables_dir, "order_item_refunds")
     )
 
 
 def forecast_monthly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months of sessions and orders per channel."""
     return models.forecast_monthly_sessions(
-        _feed(spark, tables_dir, "website_sessions"), _feed(spark, tables_dir, "shop_orders")
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
     )

@@ -15,9 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import documents, experiments, funnels, paths, sales, traffic
+from shoplens.operators.common import without_repeats
 from shoplens.plans import jobs
-from shoplens.sources.readers import new_run_dir
+from shoplens.sources.readers import new_run_dir, read_feed, table_path
+from shoplens.sources.schemas import KEYS
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,6 +79,17 @@ REPORTS: dict[str, Job] = {
 }
 
 
+def clean_feeds(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
+    """Write every feed without its repeated rows, for all reports of a run."""
+
+    def write(name: str) -> None:
+        feed = without_repeats(read_feed(spark, tables_dir, name), KEYS[name])
+        feed.write.mode("errorifexists").parquet(table_path(target_dir, name))
+
+    with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:
+        list(pool.map(write, KEYS))
+
+
 def run_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -86,12 +98,15 @@ def run_reports(
     parallelism: int = 4,
 ) -> DataFrame:
     """Write every report under ``target_dir/<name>`` and return
-    ``report, rows`` counted from the written tables."""
+    ``report, rows`` counted from the written tables.  Each raw feed is read
+    and freed of repeated rows once; the reports share the clean copies."""
     chosen = reports or REPORTS
+    feeds_dir = new_run_dir(spark, "clean-feeds")
+    clean_feeds(spark, tables_dir, feeds_dir)
     root = target_dir.rstrip("/")
 
     def write(name: str) -> str:
-        chosen[name](spark, tables_dir).write.mode("errorifexists").parquet(f"{root}/{name}")
+        chosen[name](spark, feeds_dir).write.mode("errorifexists").parquet(f"{root}/{name}")
         return name
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -114,19 +129,3 @@ def shop_reporting_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly batch into a fresh folder under the session's
     ``spark.checkpoint.dir``."""
     return run_reports(spark, tables_dir, new_run_dir(spark, "reports"))
-
-
-# Check SQL (DuckDB): each report's row count from its own check statement;
-# the significance test is one global aggregate, so always one row.
-_REPORT_SQL = {
-    name: getattr(module, f"{name.upper()}_SQL")
-    for name in REPORTS
-    for module in (sales, traffic, experiments, funnels, documents, paths)
-    if hasattr(module, f"{name.upper()}_SQL")
-}
-SHOP_REPORTING_BATCH_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS rows FROM ({_REPORT_SQL[name]}) AS q"
-    if name in _REPORT_SQL
-    else f"SELECT '{name}' AS report, CAST(1 AS BIGINT) AS rows"
-    for name in REPORTS
-)

@@ -70,7 +70,7 @@ def _split(
 def load_plain(spark: SparkSession, tables_dir: str, name: str, target_dir: str) -> DataFrame:
     """Load a feed that references nothing: validate, collapse copies,
     write.  Values are kept exactly as delivered."""
-    raw = read_feed(spark, tables_dir, name, validate=True)
+    raw = read_feed(spark, tables_dir, name)
     _write(raw.distinct(), clean_path(target_dir, name))
     return _read_back(spark, clean_path(target_dir, name), name)
 
@@ -97,16 +97,16 @@ def load_website_pageviews(
     """Pageviews of known sessions; hits of unknown sessions are
     quarantined as 'unknown_session'.  ``sessions`` defaults to the raw
     session feed."""
-    raw = read_feed(spark, tables_dir, "website_pageviews", validate=True)
+    name = "website_pageviews"
+    raw = read_feed(spark, tables_dir, name)
     if sessions is None:
-        sessions = read_feed(spark, tables_dir, "website_sessions", validate=True)
-    known = sessions.select("website_session_id").distinct().withColumn("__known", F.lit(True))
-    flagged = (
-        raw.distinct()
-        .join(known, "website_session_id", "left")
-        .withColumn("reason", F.when(F.col("__known").isNull(), F.lit("unknown_session")))
-    )
-    return _split(spark, flagged, "website_pageviews", target_dir)
+        sessions = read_feed(spark, tables_dir, "website_sessions")
+    # Plain ids and two joins, so that Spark can split a session with very many hits.
+    hits, known = raw.distinct(), sessions.select("website_session_id")
+    _write(hits.join(known, "website_session_id", "left_semi").select(*raw.columns), clean_path(target_dir, name))
+    unknown = hits.join(known, "website_session_id", "left_anti").select(*raw.columns)
+    _write(unknown.withColumn("reason", F.lit("unknown_session")), quarantine_path(target_dir, name))
+    return _read_back(spark, clean_path(target_dir, name), name)
 
 
 def load_order_items(
@@ -114,9 +114,9 @@ def load_order_items(
 ) -> DataFrame:
     """Order lines of known orders; lines of unknown orders are
     quarantined as 'unknown_order'."""
-    raw = read_feed(spark, tables_dir, "order_items", validate=True)
+    raw = read_feed(spark, tables_dir, "order_items")
     if orders is None:
-        orders = read_feed(spark, tables_dir, "shop_orders", validate=True)
+        orders = read_feed(spark, tables_dir, "shop_orders")
     known = orders.select("order_id").distinct().withColumn("__known", F.lit(True))
     flagged = (
         raw.distinct()
@@ -132,9 +132,9 @@ def load_order_item_refunds(
     """Refunds that match a known order line with the same order; others
     are quarantined as 'unknown_line' or 'order_mismatch'.  A line may have
     several refunds."""
-    raw = read_feed(spark, tables_dir, "order_item_refunds", validate=True)
+    raw = read_feed(spark, tables_dir, "order_item_refunds")
     if items is None:
-        items = read_feed(spark, tables_dir, "order_items", validate=True)
+        items = read_feed(spark, tables_dir, "order_items")
     lines = items.select("order_item_id", F.col("order_id").alias("__line_order")).distinct()
     flagged = (
         raw.distinct()
@@ -155,7 +155,7 @@ def load_shop_tables(spark: SparkSession, tables_dir: str, target_dir: str) -> D
     its columns do not match.  Reference checks use the clean parent
     tables written before them."""
     for name in FEEDS:
-        read_feed(spark, tables_dir, name, validate=True)
+        read_feed(spark, tables_dir, name)
     # Loads that do not depend on each other are submitted together, in
     # three stages: parents, then their children, then refunds.
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -170,7 +170,7 @@ def load_shop_tables(spark: SparkSession, tables_dir: str, target_dir: str) -> D
             job.result()
     reports = []
     for name in FEEDS:
-        read = read_feed(spark, tables_dir, name, validate=False).agg(F.count(F.lit(1)).alias("rows_read"))
+        read = read_feed(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("rows_read"))
         written = spark.read.parquet(clean_path(target_dir, name)).agg(F.count(F.lit(1))).scalar()
         if name in ("website_pageviews", "order_items", "order_item_refunds"):
             quarantined = spark.read.parquet(quarantine_path(target_dir, name)).agg(F.count(F.lit(1))).scalar()

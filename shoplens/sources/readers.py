@@ -1,25 +1,35 @@
 """Reading the feeds with their declared schemas, and the shared folder
 that jobs write to.
 
-Feeds arrive as Parquet, one table per name under a folder.  A feed is
-read with its declared schema; validation compares the file's own schema
-first, so a delivery with other columns is rejected rather than read as
-NULLs.  Repeated deliveries of a row are left in place here: each report
+Feeds arrive as Parquet, one table per name under a folder.  Every file's
+own schema is compared with the declared one first, so a delivery with other
+columns is rejected rather than read as NULLs.  Repeated deliveries of a row are left in place here: each report
 collapses them after its own filters and projection.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoplens.sources.schemas import SCHEMAS
 
-FOOTERS_AT_ONCE = 16
+#: For each type, a value that no feed holds.
+ABSENT = {
+    "bigint": "cast(-9223372036854775807 as bigint)",
+    "int": "cast(-2147483648 as int)",
+    "decimal(12,2)": "cast(-9999999999.99 as decimal(12,2))",
+    "timestamp_ntz": "timestamp_ntz'0001-01-01'",
+    "string": "'\\u0000'",
+}
 
 
 class SchemaMismatchError(ValueError):
@@ -44,22 +54,44 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         )
 
 
-def read_feed(
-    spark: SparkSession, tables_dir: str, name: str, validate: bool = True
-) -> DataFrame:
+def _merged_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """All columns that any file of a table has, from footers read by Spark's tasks."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatchError(f"{name}: the files' column types differ") from error
+        raise
+
+
+def _files_without_a_column(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Files that may lack a declared column.
+
+    Spark fills a column that a file lacks with its ``EXISTS_DEFAULT``.  Here that
+    is a value no feed holds, so every other file is skipped by its statistics.
+    """
+    defaults = {field.name: ABSENT[field.dataType.simpleString()] for field in declared}
+    fields = [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": defaults[f.name]}) for f in declared]
+    absent = (F.col(name) == F.expr(default) for name, default in defaults.items())
+    rows = spark.read.schema(StructType(fields)).parquet(path).where(reduce(or_, absent))
+    return rows.select("_metadata.file_path").distinct()
+
+
+def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    With ``validate`` the footer of every file is compared first, so a file whose
-    columns do not match is rejected instead of silently read as NULLs.
+    The footers of all files are compared first, in Spark's tasks.  A file whose
+    columns do not match raises ``SchemaMismatchError``; it is never read as NULLs.
     """
     declared = SCHEMAS[name]
     path = table_path(tables_dir, name)
-    if validate:
-        files = [unquote(file) for file in spark.read.schema(declared).parquet(path).inputFiles()]
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for found in pool.map(lambda file: spark.read.parquet(file).schema, files or [path]):
-                check_schema(found, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    found = _merged_schema(spark, path, name)
+    check_schema(found, declared, name)
+    feed = spark.read.schema(found).parquet(path)
+    if len(feed.inputFiles()) > 1:
+        for (file,) in _files_without_a_column(spark, path, declared).toLocalIterator():
+            check_schema(spark.read.parquet(unquote(file)).schema, declared, name)
+    return feed
 
 
 def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -69,9 +69,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False)
     if ordered:
         g = [tuple(_norm(v) for v in r) for r in got]
         e = [tuple(_norm(v) for v in r) for r in expected]
-        _assert_rows_close(g, e)
+        assert_rows_close(g, e)
     else:
-        _assert_rows_close(normalized(got), normalized(expected))
+        assert_rows_close(normalized(got), normalized(expected))
 
 
 def _close(a, b) -> bool:
@@ -82,6 +82,6 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def _assert_rows_close(got, expected) -> None:
+def assert_rows_close(got, expected) -> None:
     for i, (g, e) in enumerate(zip(got, expected)):
         assert _close(g, e), f"row {i}: {g} != {e}"

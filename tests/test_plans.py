@@ -4,8 +4,11 @@ join pairs every row with every row."""
 from __future__ import annotations
 
 import pytest
+from compare import assert_rows_close, normalized
 
-from shoplens.plans import jobs
+from shoplens.plans import jobs, reporting
+from shoplens.sources.readers import table_path
+from shoplens.sources.schemas import KEYS
 
 REPORTS = [
     "channel_conversion_by_quarter", "monthly_growth_trend", "session_facts", "channel_monthly_kpis",
@@ -38,18 +41,58 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert "In(pageview_url" in plan
 
 
-def test_reporting_batch_writes_each_report(spark, tiny, scratch):
-    from shoplens.plans import reporting
-
-    chosen = {k: reporting.REPORTS[k] for k in ("orders_between", "cross_sell_matrix", "lander_funnel_counts")}
-    out = {r["report"]: r["rows"] for r in reporting.run_reports(spark, tiny, scratch, chosen).collect()}
-    for name, job in chosen.items():
-        assert out[name] == job(spark, tiny).count()
+@pytest.fixture
+def small_skewed_joins(spark):
+    """No broadcasts, and thresholds at which the test tables' hot session counts as skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("name", [
+    "lander_test_landing_pages", "landing_page_conversion", "lander_test_incremental_orders",
+    "lander_test_significance", "lander_test_revenue", "lander_funnel_pageview_flags",
+    "lander_funnel_session_flags", "lander_funnel_counts", "lander_funnel_click_rates", "data_quality_report",
+])
+def test_a_session_with_very_many_hits_is_split(spark, small, small_skewed_joins, scratch, name):
+    # Several files, so that the session's hits come from several tasks.
+    for feed in KEYS:
+        rows = spark.read.parquet(table_path(small, feed))
+        rows.repartition(8).write.parquet(table_path(scratch, feed))
+    report = getattr(jobs, name)(spark, scratch)
+    report.collect()
+    assert "SortMergeJoin(skew=true)" in _plan(report)
+
+
+def test_reporting_batch_writes_what_each_report_returns(spark, odd, scratch):
+    out = {r["report"]: r["rows"] for r in reporting.run_reports(spark, odd, scratch).collect()}
+    assert set(out) == set(reporting.REPORTS)
+    for name, job in reporting.REPORTS.items():
+        expected = normalized([tuple(r) for r in job(spark, odd).collect()])
+        written = normalized([tuple(r) for r in spark.read.parquet(f"{scratch}/{name}").collect()])
+        assert out[name] == len(expected), name
+        assert_rows_close(written, expected)
+
+
+def test_reports_of_a_batch_do_not_compare_clean_rows_again(spark, odd, scratch):
+    reporting.clean_feeds(spark, odd, scratch)
+    plan = _plan(jobs.order_price_discount(spark, scratch))
+    assert "HashAggregate" not in plan and "HashAggregate" in _plan(jobs.order_price_discount(spark, odd))
 
 
 def test_a_failed_report_fails_the_batch(spark, tiny, scratch):
-    from shoplens.plans import reporting
-
     def broken(spark, tables_dir):
         return spark.read.parquet(f"{tables_dir}/no_such_feed.parquet")
 

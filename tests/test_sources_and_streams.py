@@ -13,6 +13,7 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
+from shoplens.plans import jobs
 from shoplens.sources import layout, loading, merge
 from shoplens.sources.readers import SchemaMismatchError, read_feed
 from shoplens.streaming import feeds
@@ -38,7 +39,7 @@ def test_a_feed_with_other_columns_is_rejected(spark, tiny, scratch):
         os.path.join(bad, "website_sessions.parquet")
     )
     with pytest.raises(SchemaMismatchError):
-        read_feed(spark, bad, "website_sessions", validate=True)
+        read_feed(spark, bad, "website_sessions")
     with pytest.raises(Exception):
         loading.load_shop_tables(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out"))
 
@@ -48,13 +49,29 @@ def test_one_bad_file_among_good_ones_is_rejected(spark, tiny, scratch):
     path = os.path.join(scratch, "mixed", "shop_orders.parquet")
     good = read_feed(spark, tiny, "shop_orders")
     good.coalesce(1).write.parquet(path)
-    assert read_feed(spark, os.path.dirname(path), "shop_orders", validate=True).count() == good.count()
+    assert read_feed(spark, os.path.dirname(path), "shop_orders").count() == good.count()
     good.drop("price_usd").withColumnRenamed("user_id", "buyer").coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatchError):
         loading.load_shop_orders(spark, os.path.dirname(path), os.path.join(scratch, "out"))
     assert not os.path.exists(os.path.join(scratch, "out"))
 
 
+@pytest.mark.parametrize("change", ["renamed", "missing", "retyped", "added"])
+def test_a_report_over_a_mismatched_file_fails(spark, tiny, scratch, change):
+    # Made-up deliveries: a good file and one whose columns differ.
+    good = read_feed(spark, tiny, "shop_orders")
+    bad = {
+        "renamed": good.withColumnRenamed("price_usd", "price"),
+        "missing": good.drop("price_usd"),
+        "retyped": good.withColumn("price_usd", F.col("price_usd").cast("double")),
+        "added": good.withColumn("note", F.lit("x")),
+    }[change]
+    for rows in (good, bad):
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/shop_orders.parquet")
+    with pytest.raises(SchemaMismatchError):
+        jobs.order_price_discount(spark, scratch)
+
+
 def test_every_pageview_lands_in_exactly_one_table(spark, odd, scratch):
     clean = loading.load_website_pageviews(spark, odd, scratch)
     quarantine = spark.read.parquet(loading.quarantine_path(scratch, "website_pageviews"))
