@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.common import unique
 from shoplens.sources.schemas import KEYS
 
 
@@ -81,6 +82,61 @@ def data_quality_report(
     return result
 
 
+def reconcile_orders(orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Orders whose recorded totals disagree with their lines or refunds.
+
+    One row per failed check, with the ``recorded`` and the ``found`` value:
+    the number of ``items``, their ``price`` and ``cost`` must be equal, and the
+    ``refunds`` of an order's lines no more than its price.  An order without
+    lines is compared with 0.
+    """
+    money = "decimal(22,2)"
+    paid_back = unique(refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd"), "order_item_refund_id")
+    paid_back = paid_back.groupBy("order_item_id").agg(F.sum("refund_amount_usd").alias("refunds"))
+    lines = unique(items.select("order_item_id", "order_id", "price_usd", "cogs_usd"), "order_item_id")
+    found = lines.join(paid_back, "order_item_id", "left").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price_usd").alias("price"),
+        F.sum("cogs_usd").alias("cost"),
+        F.sum("refunds").alias("refunds"),
+    )
+    recorded = unique(orders.select("order_id", "items_purchased", "price_usd", "cogs_usd"), "order_id")
+    pairs = {
+        "items": ("items_purchased", "lines"),
+        "price": ("price_usd", "price"),
+        "cost": ("cogs_usd", "cost"),
+        "refunds": ("price_usd", "refunds"),
+    }
+    checks = F.array(*(
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.col(left).cast(money).alias("recorded"),
+            F.coalesce(F.col(right), F.lit(0)).cast(money).alias("found"),
+        )
+        for name, (left, right) in pairs.items()
+    ))
+    failed = F.when(F.col("check_name") == "refunds", F.col("found") > F.col("recorded")).otherwise(
+        ~F.col("found").eqNullSafe(F.col("recorded"))
+    )
+    return recorded.join(found, "order_id", "left").select("order_id", F.inline(checks)).where(failed)
+
+
+RECONCILE_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+     i AS (SELECT DISTINCT * FROM order_items),
+     r AS (SELECT DISTINCT * FROM order_item_refunds),
+     f AS (SELECT order_id, COUNT(*) AS n, SUM(price_usd) AS price, SUM(cogs_usd) AS cost FROM i GROUP BY 1),
+     b AS (SELECT i.order_id, SUM(refund_amount_usd) AS refunds FROM i JOIN r USING (order_item_id) GROUP BY 1),
+     c AS (SELECT order_id, unnest(['items', 'price', 'cost', 'refunds']) AS check_name,
+                  unnest([items_purchased, price_usd, cogs_usd, price_usd]::DECIMAL(22, 2)[]) AS recorded,
+                  unnest([COALESCE(n, 0), COALESCE(price, 0), COALESCE(cost, 0), COALESCE(refunds, 0)]::DECIMAL(22, 2)[])
+                    AS found
+           FROM o LEFT JOIN f USING (order_id) LEFT JOIN b USING (order_id))
+SELECT * FROM c WHERE CASE WHEN check_name = 'refunds' THEN found > recorded ELSE found IS DISTINCT FROM recorded END
+"""
+
+
+
 # --- Check SQL (DuckDB) over the raw feeds, as a test of the report -----
 
 DATA_QUALITY_REPORT_SQL = """

@@ -23,6 +23,7 @@ from shoplens.operators import (
     sales,
     sketches,
     traffic,
+    visitors,
 )
 from shoplens.sources import layout, loading, merge
 from shoplens.sources.readers import new_run_dir, read_feed
@@ -112,6 +113,13 @@ def bounce_rate_by_landing_page(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def visitor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return visits and purchases by month since a visitor's first visit."""
+    return visitors.cohort_retention(
+        read_feed(spark, tables_dir, "website_sessions"), read_feed(spark, tables_dir, "shop_orders")
+    )
+
+
 def top_sessions_by_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 sessions with the most pageviews."""
     return traffic.top_sessions_by_pageviews(read_feed(spark, tables_dir, "website_pageviews"))
@@ -479,6 +487,15 @@ def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.select("website_pageview_id", "created_at", "website_session_id", "pageview_url")
 
 
+def write_enriched_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write pageviews with their visit's fields; the table as read back."""
+    pageviews, sessions = (read_feed(spark, tables_dir, name) for name in ("website_pageviews", "website_sessions"))
+    enriched = visitors.enriched_pageviews(pageviews, sessions)
+    path = new_run_dir(spark, "enriched-pageviews")
+    enriched.write.parquet(path)
+    return spark.read.schema(enriched.schema).parquet(path)
+
+
 def merge_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the order feed into an empty orders table, then apply the
     same delivery again (a no-op); returns the table."""
@@ -536,6 +553,14 @@ def stream_pageviews_to_table(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def stream_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live list of visits that reached the cart but placed no order."""
+    return _stream(
+        spark, tables_dir, feeds.abandoned_carts,
+        ("website_sessions", "website_pageviews", "shop_orders"), "stream_abandoned_carts",
+    )
+
+
 def incremental_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session facts maintained from the three feeds as streams."""
     return _stream(
@@ -564,6 +589,13 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose recorded totals disagree with their lines or refunds."""
+    return quality.reconcile_orders(
+        *[read_feed(spark, tables_dir, name) for name in ("shop_orders", "order_items", "order_item_refunds")]
+    )
+
+
 def session_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned probability that a session places an order."""
     return models.session_conversion_model(

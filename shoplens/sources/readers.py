@@ -102,6 +102,12 @@ def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_rows_close, normalized
 
+from shoplens.operators import visitors
 from shoplens.plans import jobs, reporting
 from shoplens.sources.readers import table_path
 from shoplens.sources.schemas import KEYS
@@ -76,6 +77,13 @@ def test_a_session_with_very_many_hits_is_split(spark, small, small_skewed_joins
     assert "SortMergeJoin(skew=true)" in _plan(report)
 
 
+def test_enriched_pageviews_split_a_session_with_very_many_hits(spark, small, small_skewed_joins):
+    feeds = [spark.read.parquet(table_path(small, name)) for name in ("website_pageviews", "website_sessions")]
+    enriched = visitors.enriched_pageviews(feeds[0].repartition(8), feeds[1])
+    enriched.collect()
+    assert "SortMergeJoin(skew=true)" in _plan(enriched)
+
+
 def test_reporting_batch_writes_what_each_report_returns(spark, odd, scratch):
     out = {r["report"]: r["rows"] for r in reporting.run_reports(spark, odd, scratch).collect()}
     assert set(out) == set(reporting.REPORTS)

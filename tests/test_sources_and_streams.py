@@ -141,6 +141,7 @@ def test_streams_resume_after_a_stop(spark, odd, scratch):
         (feeds.orders_revenue_daily, feeds.STREAM_ORDERS_REVENUE_DAILY_SQL),
         (feeds.sessions_by_channel_hourly, feeds.STREAM_SESSIONS_BY_CHANNEL_HOURLY_SQL),
         (feeds.pageviews_to_table, feeds.STREAM_PAGEVIEWS_TO_TABLE_SQL),
+        (feeds.abandoned_carts, feeds.STREAM_ABANDONED_CARTS_SQL),
     ]
     deliver(2)
     for job, _ in jobs:
@@ -197,7 +198,34 @@ def test_late_order_updates_its_session_day_and_late_repeats_are_dropped(spark,
     assert feeds.pageviews_to_table(spark, sources, ptarget, pckpt).count() == 1
 
 
+def test_a_late_order_takes_its_visit_off_the_abandoned_carts(spark, scratch):
+    from builders import t
+
+    # Made-up deliveries: hits first, then the session of one visit, then an order of the other.
+    def hit(number, session, url):
+        return dict(website_pageview_id=number, created_at=t(f"2013-05-01 10:{number}:00"), website_session_id=session,
+                    pageview_url=url)
+
+    folder, table, progress = (os.path.join(scratch, name) for name in ("live", "table", "progress"))
+    _deliver(spark, folder, "website_pageviews", 0, [
+        hit(10, 1, "/cart"), hit(11, 2, "/cart"), hit(12, 2, None), hit(13, 3, "/cart/"), hit(14, 1, "/home"),
+    ])
+    _deliver(spark, folder, "website_sessions", 0, [])
+    _deliver(spark, folder, "shop_orders", 0, [])
+
+    def current():
+        carts = feeds.abandoned_carts(spark, _sources(folder), table, progress)
+        return sorted((r.website_session_id, r.user_id, r.cart_at.minute, r.last_page) for r in carts.collect())
+
+    assert current() == [(1, None, 10, "/home"), (2, None, 11, None)]
+    _deliver(spark, folder, "website_sessions", 1, [dict(website_session_id=1, user_id=7)])
+    _deliver(spark, folder, "shop_orders", 1, [dict(order_id=5, website_session_id=2)])
+    _deliver(spark, folder, "website_pageviews", 1, [hit(10, 1, "/cart"), hit(15, 1, "/shipping"), hit(16, 2, "/cart")])
+    assert current() == [(1, 7, 10, "/shipping")]
+
+
 EMPTY_FEED_JOBS = [
+    "visitor_cohort_retention", "reconcile_orders", "write_enriched_pageviews", "stream_abandoned_carts",
     "session_conversion_model", "refund_risk_model", "customer_rfm_clusters", "forecast_monthly_sessions",
     "merge_orders_table", "page_conversion_probability", "session_paths", "page_transition_counts",
     "ordered_funnel_by_landing_page", "load_shop_tables", "write_clustered_pageviews",

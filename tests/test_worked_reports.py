@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from builders import d, frame, t
 
-from shoplens.operators import experiments, funnels, sales, traffic
+from shoplens.operators import experiments, funnels, quality, sales, traffic, visitors
 
 
 def visit(number, day, user=1, source="gsearch", campaign="nonbrand", referer="https://a.example"):
@@ -88,3 +88,55 @@ def test_revenue_credited_to_the_channels_of_visits(spark):
     orders = frame(spark, "shop_orders", [order(1, "2013-01-02", 3, "30"), order(2, "2013-01-31", 3, "40"), order(3, "2013-01-31", None, "5", 3)])
     result = {r.channel: (r.first_visit_revenue, r.last_visit_revenue, round(r.shared_revenue, 9)) for r in traffic.channel_revenue_attribution(sessions, orders).collect()}
     assert result == {"gsearch_nonbrand": (70, 30, 40.0), "brand_search": (0, 0, 20.0), "other": (0, 40, 10.0), "unknown": (5, 5, 5.0)}
+
+
+def test_visitors_who_come_back_and_buy(spark):
+    sessions = frame(spark, "website_sessions", [
+        visit(1, "2012-11-30", user=1), visit(1, "2012-11-30", user=1), visit(2, "2012-11-01", user=2),
+        visit(3, "2013-01-15", user=1), visit(4, "2013-01-20", user=1), visit(5, "2013-01-01", user=3),
+    ])
+    orders = frame(spark, "shop_orders", [
+        order(1, "2012-11-02", None, "10", user=1), order(2, "2013-01-15", 3, "5", user=1),
+        order(3, "2013-01-16", 3, "7", user=1), order(3, "2013-01-16", 3, "7", user=1),
+        order(4, "2013-02-01", None, "9", user=2), order(5, "2012-12-31", None, "9", user=3),
+        order(6, "2013-01-01", None, "9", user=4),
+    ])
+    found = sorted((str(r[0]), *map(str, r[1:])) for r in rows(visitors.cohort_retention(sessions, orders)))
+    assert found == [
+        ("2012-11-01", "0", "2", "2", "1", "10.00", "1.0"),
+        ("2012-11-01", "2", "2", "1", "1", "12.00", "0.5"),
+        ("2012-11-01", "3", "2", "0", "1", "9.00", "0.0"),
+        ("2013-01-01", "0", "1", "1", "0", "0.00", "1.0"),
+    ]
+
+
+def test_orders_that_disagree_with_their_lines(spark):
+    def line(number, order_id, price, cost="1"):
+        return dict(order_item_id=number, created_at=t("2013-01-01"), order_id=order_id, product_id=1,
+                    is_primary_item=1, price_usd=d(price), cogs_usd=d(cost))
+
+    def refund(number, line_id, amount):
+        return dict(order_item_refund_id=number, created_at=t("2013-02-01"), order_item_id=line_id, order_id=1,
+                    refund_amount_usd=d(amount))
+
+    orders = frame(spark, "shop_orders", [order(n, "2013-01-01", n, "10") for n in (1, 1, 2, 3, 4)])
+    items = frame(spark, "order_items", [
+        line(1, 1, "10"), line(1, 1, "10"), line(2, 2, "4"), line(3, 2, "6"), line(4, 4, "10"), line(5, 99, "10"),
+    ])
+    # Line 4 is paid back one and a half times.
+    refunds = frame(spark, "order_item_refunds", [refund(1, 1, "10"), refund(2, 4, "10"), refund(3, 4, "5"), refund(4, 5, "50")])
+    found = sorted((r[0], r[1], float(r[2]), float(r[3])) for r in rows(quality.reconcile_orders(orders, items, refunds)))
+    assert found == [
+        (2, "cost", 1.0, 2.0), (2, "items", 1.0, 2.0),
+        (3, "cost", 1.0, 0.0), (3, "items", 1.0, 0.0), (3, "price", 10.0, 0.0),
+        (4, "refunds", 10.0, 15.0),
+    ]
+
+
+def test_page_addresses_have_one_spelling(spark):
+    spellings = {
+        "/CART/?gclid=x": "/cart", "  /Cart / /": "/cart", "/a/b//#top?x": "/a/b", "?x": "/", "": "/", " / ": "/",
+        "/ÉTÉ ": "/été", "/a b": "/a b", "\t/a": "\t/a", None: None,
+    }
+    table = spark.createDataFrame([(url, page) for url, page in spellings.items()], "url string, page string")
+    assert all(r.found == r.page for r in table.select("page", visitors.page_address("url").alias("found")).collect())
