@@ -448,9 +448,9 @@ def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.load_shop_tables(spark, tables_dir, new_run_dir(spark, "load"))
 
 
-# Bytes of input per bucket; the bucket count follows the table's size.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
+# Bytes of input per bucket; the bucket count follows the table's size.  Spark
+# allows 100,000 buckets unless spark.sql.sources.bucketing.maxBuckets is raised.
+BYTES_PER_BUCKET = 1024**3
 
 
 def _input_bytes(spark: SparkSession, path: str) -> int:
@@ -463,17 +463,21 @@ def _input_bytes(spark: SparkSession, path: str) -> int:
 
 def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write pageviews, and sessions with the same clustering, bucketed on
-    the session id and partitioned by month; returns the pageviews table
-    as read back."""
+    the session id and partitioned by month; sessions with very many hits
+    take several buckets.  Returns the pageviews table as read back."""
     out = new_run_dir(spark, "clustered")
     size = _input_bytes(spark, f"{tables_dir.rstrip('/')}/website_pageviews.parquet")
-    buckets = max(1, min(MAX_BUCKETS, size // BYTES_PER_BUCKET + 1))
+    buckets = size // BYTES_PER_BUCKET + 1
     pageviews = read_feed(spark, tables_dir, "website_pageviews").distinct()
     sessions = read_feed(spark, tables_dir, "website_sessions").distinct()
+    hot = layout.hot_keys(pageviews, "website_session_id", buckets)
+    # Fewer rows than buckets; both tables must use the same ones.
+    hot = spark.createDataFrame(hot.collect(), hot.schema)
     with ThreadPoolExecutor(max_workers=2) as pool:
         session_table = pool.submit(
             layout.write_clustered,
             sessions, f"{out}/website_sessions", "website_session_id", buckets, "created_at",
+            hot=hot, repeat_hot=True,
         )
         table = layout.write_clustered(
             pageviews,
@@ -482,6 +486,7 @@ def write_clustered_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame
             buckets,
             "created_at",
             sort_cols=("website_pageview_id",),
+            hot=hot,
         )
         session_table.result()
     return table.select("website_pageview_id", "created_at", "website_session_id", "pageview_url")

@@ -18,10 +18,28 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import ts
 
 
+#: The part of a hot key that a row belongs to; 0 for other keys.
+KEY_PART = "key_part"
+
+
 def month_column(time_col: str) -> str:
     return f"{time_col}_month"
 
 
+def hot_keys(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Keys with more rows than an average bucket, and the number of ``parts``
+    that brings each down to that size."""
+    average = df.agg(F.count(F.lit(1)) / buckets).scalar()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > average)
+    return counts.select(key, F.ceil(F.col("rows") / average).cast("int").alias("parts"))
+
+
+def join_clustered(df: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table written with ``hot`` keys to one written with ``repeat_hot``,
+    bucket to bucket; a hot key's rows are read by several tasks."""
+    return df.join(other, [key, KEY_PART], how).drop(KEY_PART)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -31,6 +49,8 @@ def write_clustered(
     sort_cols: tuple[str, ...] = (),
     table_name: str | None = None,
     write_spread: int = 4,
+    hot: DataFrame | None = None,
+    repeat_hot: bool = False,
 ) -> DataFrame:
     """Write ``df`` as an external table at ``path``, bucketed by ``key``
     into ``buckets`` buckets (sorted within each bucket by ``key`` and
@@ -43,6 +63,11 @@ def write_clustered(
     bucket holding a very hot key is written by several tasks rather than
     one.  Every file still holds a single bucket, which is all a bucketed
     join needs.
+
+    ``hot`` lists keys with very many rows, as ``hot_keys`` finds them.  Their
+    rows are dealt over several buckets by a column ``key_part``; a table they
+    are joined with is written with ``repeat_hot``, which repeats its rows of
+    these keys in each part.  ``join_clustered`` joins the two.
     """
     name = table_name or f"clustered_{uuid.uuid4().hex[:12]}"
     data = df
@@ -50,13 +75,24 @@ def write_clustered(
     if time_col is not None:
         data = data.withColumn(month_column(time_col), F.date_format(time_col, "yyyy-MM"))
         writer_parts.append(month_column(time_col))
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    keys = [key]
+    if hot is not None:
+        keys.append(KEY_PART)
+        # There are fewer hot keys than buckets, so they always fit in a broadcast.
+        data = data.join(F.broadcast(hot), key, "left")
+        parts = F.coalesce("parts", F.lit(1))
+        if repeat_hot:
+            part = F.explode(F.sequence(F.lit(0), parts - 1))
+        else:
+            part = F.pmod(F.hash(*df.columns), parts)
+        data = data.withColumn(KEY_PART, part).drop("parts")
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     spread = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(max(1, write_spread)))
     data = data.repartition(buckets * max(1, write_spread), bucket, spread)
     writer = data.write.mode("errorifexists").format("parquet").option("path", path)
     if writer_parts:
         writer = writer.partitionBy(*writer_parts)
-    writer.bucketBy(buckets, key).sortBy(key, *sort_cols).saveAsTable(name)
+    writer.bucketBy(buckets, *keys).sortBy(*keys, *sort_cols).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -112,6 +112,26 @@ def test_clustered_tables_join_without_a_shuffle(spark, tiny, scratch):
     ).count()
 
 
+def test_a_hot_key_is_joined_in_several_tasks_without_a_shuffle(spark, small, scratch):
+    key = "website_session_id"
+    pageviews, sessions = (read_feed(spark, small, name).distinct() for name in ("website_pageviews", "website_sessions"))
+    hot = layout.hot_keys(pageviews, key, 64)
+    ((robot, parts),) = hot.collect()
+    assert parts > 3
+    pv = layout.write_clustered(pageviews, f"{scratch}/pv", key, 64, "created_at", hot=hot)
+    ss = layout.write_clustered(sessions, f"{scratch}/ss", key, 64, hot=hot, repeat_hot=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = layout.join_clustered(pv, ss.drop("created_at"), key)
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.where(F.col(key) == robot).select(F.spark_partition_id()).distinct().count() > 3
+        expected = pageviews.join(sessions.drop("created_at"), key)
+        columns = expected.columns
+        assert joined.select(columns).exceptAll(expected).isEmpty() and joined.count() == expected.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _sources(folder: str) -> dict[str, str]:
     return {
         name: os.path.join(folder, name)
