@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.words import texts
 
-#: At most about so many labelled documents are learned from.
-SAMPLE = 1500
+#: About so many labelled texts are learned from, shared evenly by the languages,
+#: but not fewer than so many of each.
+SAMPLE, LEAST_SAMPLE = 1600, 20
 CENTROIDS = 4
 #: Learned texts of a language that its own rejection distance leaves out.
 FAR_SHARE = 0.002
@@ -79,8 +80,9 @@ def fit(frequencies: np.ndarray, languages: np.ndarray) -> Model:
 def learn(labelled: DataFrame) -> Model:
     """Fit a model to texts labelled by ``lang``.
 
-    Null labels and null or empty texts are left out.  Of more than 1,500 rows, a
-    part of about that size is learned from, chosen by a hash of the text.
+    Null labels and null or empty texts are left out and copies count once.  Each
+    language gives about the same number of texts, chosen by a hash of the text, so
+    that rare languages are learned too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +91,12 @@ def learn(labelled: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.binary())], names=["lang", "counts"])
 
     labelled = labelled.select("text", F.col("lang").cast("string")).where("lang is not null and text != ''")
-    parts = max(1, -(-labelled.count() // SAMPLE))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
+    # A row per language, as the model has them.
+    sizes = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()
+    most = max(LEAST_SAMPLE, SAMPLE // max(1, len(sizes)))
+    parts = F.create_map(*(F.lit(value) for lang, n in sizes for value in (lang, -(-n // most))))
+    chosen = F.pmod(F.xxhash64("text"), parts[F.col("lang")]) == 0 if sizes else F.lit(False)
+    sample = labelled.where(chosen).distinct()
     table = sample.mapInArrow(count, "lang string, counts binary").toArrow()
     rows = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, _SLOTS)
     return fit(rows, np.array(table["lang"].to_pylist(), object))

@@ -8,6 +8,7 @@ neighbours' word count and link density and by the elements around it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""",
+    # Quoted values have a limit, so that quotes left open cost no search to the end of the page.
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+')*+|[^>]*+)>""",
     re.S,
 )
 _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -41,6 +43,23 @@ HINTS = frozenset(
     " notice pagination popup promo promoted related reply respond search share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: Words that begin the name of a class which is no such place itself: ``with-sidebar``, ``no-comments``.
+NOT_ITSELF = frozenset("with without no not has have hide show".split())
+#: Names of an article's own header begin so: ``entry-header``.
+OWN_HEADER = frozenset("entry post article story content main".split())
+#: Elements whose end tag may be left out.
+LINES = frozenset("p li td th tr dt dd".split())
+
+
+def hints(attributes: str) -> set[str]:
+    """The words of an element's classes, id and role that tell its place."""
+    found: set[str] = set()
+    for value in _HINTS.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = re.split(r"[^a-z]+", name)
+            if words[0] not in NOT_ITSELF:
+                found.update(w for w in words if w != "header" or words[0] not in OWN_HEADER)
+    return found
 
 
 class Block(NamedTuple):
@@ -60,6 +79,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     around: list[tuple[str, bool, bool]] = []  # open elements: name, beside the text, in an article
+    opened: Counter[str] = Counter()
     beside = article = link = heading = False
     linked = begin = at = 0
 
@@ -82,6 +102,15 @@ def blocks(html: str) -> list[Block]:
             if link:
                 linked += len(parts[-1])
 
+    def leave(name: str) -> None:
+        """Close the innermost element of a name and all inside it."""
+        nonlocal beside, article
+        left = None
+        while left != name:
+            left = around.pop()[0]
+            opened[left] -= 1
+        beside, article = around[-1][1:] if around else (False, False)
+
     while tag := _TAG.search(html, at):
         take(tag.start())
         at = tag.end()
@@ -102,20 +131,24 @@ def blocks(html: str) -> list[Block]:
         close()
         if name[0] == "h" and name[1:].isdigit():
             heading = not ends
-        elif name in ("p", "li", "td", "th", "tr", "dt", "dd", "hr", "html", "body", "head", "meta", "link", "base"):
-            heading = False
-        elif ends:
-            if any(name == x[0] for x in around):
-                while around.pop()[0] != name:
-                    pass
-                beside, article = around[-1][1:] if around else (False, False)
-        elif not tag[3].endswith("/"):
-            hints = {w for x in _HINTS.findall(tag[3]) for w in re.split(r"[^a-z]+", x.lower())}
-            hidden = bool(_HIDDEN.search(tag[3]))
-            article = article or name in ("article", "main") or "main" in hints
-            beside = beside or name in BESIDE_THE_TEXT or hidden or not HINTS.isdisjoint(hints)
-            beside = beside or (name == "header" and not article)
-            around.append((name, beside, article))
+            continue
+        heading = heading and name not in LINES
+        if ends:
+            if opened[name]:
+                leave(name)
+        elif around and around[-1][0] in ("p", name) and around[-1][0] in LINES:
+            leave(around[-1][0])  # Its end tag was left out.
+        if ends or name in ("hr", "html", "body", "head", "meta", "link", "base") or tag[3].endswith("/"):
+            continue
+        place = hints(tag[3])
+        marked = not HINTS.isdisjoint(place)
+        if name in LINES and not marked:
+            continue
+        article = article or name in ("article", "main") or "main" in place
+        beside = beside or name in BESIDE_THE_TEXT or marked or bool(_HIDDEN.search(tag[3]))
+        beside = beside or (name == "header" and not article)
+        around.append((name, beside, article))
+        opened[name] += 1
     take(len(html))
     close()
     return found

@@ -149,7 +149,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_dir).encode
+        words = tokenizer(tokenizer_dir)
+        encode = words.encode
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
         schema = pa.schema(
             [(n, pa.binary() if n == "tokens" else pa.int64()) for n in (f.split()[0] for f in PIECES.split(","))]
@@ -177,5 +178,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
             done += placed
         if done:
             yield batch(done)
+        words.clear()  # The process goes on to other tasks.
 
     return docs.select("doc_id", "text").mapInArrow(place, PIECES)

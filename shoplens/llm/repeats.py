@@ -91,8 +91,9 @@ def units(text: np.ndarray) -> Units:
 def passages(found: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What is compared with other texts: first unit, number of units and hash.
 
-    These are the long units, the lines of short ones, and the shortest runs of
-    neighbouring short units that begin or end at each and are long together.
+    These are the long units, the lines of short ones, the shortest runs of
+    neighbouring short units that begin or end at each and are long together, and
+    the shorter runs of a line together with the long units beside them.
     """
     count = len(found.words)
     short, every = found.words < LEAST_WORDS, np.arange(count)
@@ -116,6 +117,13 @@ def passages(found: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             several = parts[b] > parts[a]  # else all are lines of their own
             begin.append(a[several])
             end.append(b[several])
+        same_line = np.r_[False, found.lines[1:] == found.lines[:-1], False]
+        joins = same_line[1:-1] & short[1:] & short[:-1]
+        a, b = np.flatnonzero(short & ~np.r_[False, joins]), np.flatnonzero(short & ~np.r_[joins, False]) + 1
+        before, after = same_line[a], same_line[b]
+        few = (total[b] - total[a] < LEAST_WORDS) & (before | after)
+        begin.append((a - before)[few])
+        end.append((b + after)[few])
     begin, end = np.divmod(np.unique(np.concatenate(begin) * (count + 1) + np.concatenate(end)), count + 1)
     sizes = end - begin
     first = np.cumsum(sizes) - sizes
@@ -154,13 +162,6 @@ def cut(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, list
     found = units(np.frombuffer(data, np.uint8))
     gone = np.zeros(len(found.starts) + 2, bool)
     gone[np.asarray(repeated) + 1] = True
-    # Short units also go with the rest of their line.
-    line = np.r_[-1, found.lines, -1]
-    short = np.flatnonzero(np.r_[False, found.words < LEAST_WORDS, False] & ~gone)
-    for run in np.split(short, np.flatnonzero((np.diff(short) > 1) | (np.diff(line[short]) > 0)) + 1) if len(short) else []:
-        before, after = run[0] - 1, run[-1] + 1
-        beside = [gone[x] for x in (before, after) if line[x] == line[run[0]]]
-        gone[run] = bool(beside) and all(beside)
     edges = np.flatnonzero(np.diff(gone.astype(np.int8)))
     bounds = np.r_[found.starts, len(data)]
     spans, kept, at, chars = [], [], 0, 0
@@ -177,7 +178,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated sentences and lines out of all documents but the first.
 
     A line counts however short it is.  A sentence of fewer than five words that
-    shares its line counts together with the short ones beside it.
+    shares its line counts together with those beside it, and goes only where all
+    of them repeat.  What occurs once always stays.
 
     ``docs`` needs ``doc_id`` and ``text``.  The result has its rows and columns,
     with the shorter ``text``, and ``removed``: the spans cut out, as character

@@ -58,19 +58,23 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
     with the shingles that are frequent in a block of documents (``shingle``, ``n``).
     """
 
+    def frequent(block: list[np.ndarray], documents: int) -> pa.RecordBatch:
+        values = np.concatenate(block)
+        block.clear()
+        values.sort()
+        # A value is frequent if the one so many places on is the same.
+        least = max(2, -(-documents // FREQUENT))
+        often = np.unique(values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]])
+        counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+        nothing = pa.nulls(len(often), pa.int64())
+        columns = [nothing, pa.array(counts), nothing, nothing, pa.nulls(len(often), longs), _signed(often)]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    names, longs = ["doc_id", "n", "digest", "digest2", "bits", "shingle"], pa.list_(pa.int64())
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, documents = [], 0, 0
-
-        def frequent() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(block), return_counts=True)
-            often = counts >= max(2, documents / FREQUENT)
-            nothing = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [nothing, pa.array(counts[often]), nothing, nothing, pa.nulls(len(nothing), longs), _signed(values[often])], names=names
-            )
-
-        names, longs = ["doc_id", "n", "digest", "digest2", "bits", "shingle"], pa.list_(pa.int64())
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             found = _sets(batch, width)
             digests = np.array([[s.sum(), mix(s).sum()] for s in found], np.uint64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
@@ -84,14 +88,14 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                 ],
                 names=names,
             )
-            block += found
-            size += sum(map(len, found))
+            block.append(np.concatenate(found))
+            size += len(block[-1])
             documents += len(found)
             if size >= _BLOCK_SHINGLES:
-                yield frequent()
-                block, size, documents = [], 0, 0
-        if block:
-            yield frequent()
+                yield frequent(block, documents)
+                size = documents = 0
+        if size:
+            yield frequent(block, documents)
 
     return docs.mapInArrow(profile, "doc_id long, n long, digest long, digest2 long, bits array<long>, shingle long")
 

@@ -223,8 +223,8 @@ def _chunks(some: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
 def learn(labelled: DataFrame) -> Model:
     """Fit a model to texts labelled by ``toxic`` (0 or 1).
 
-    Rows with a null label are left out.  Of more than 4,000 rows, a part of about
-    that size is learned from, chosen by a hash of the text.  Without words that
+    Rows with a null label are left out and copies count once.  Of more than 4,000
+    texts, about so many are learned from, chosen by a hash of the text.  Without words that
     tell toxic texts from others, the model finds nothing toxic.
     """
 
@@ -239,8 +239,9 @@ def learn(labelled: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("toxic")], names=["words", "toxic"])
 
     labelled = labelled.select("text", F.col("toxic").cast("int")).where("toxic is not null")
-    parts = max(1, -(-labelled.count() // SAMPLE))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
+    different = labelled.select(F.xxhash64("text")).distinct().count()
+    parts = max(1, -(-different // SAMPLE))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).distinct()
     table = sample.mapInArrow(words, "words binary, toxic int").toArrow()
     order = np.argsort(np.array(table["words"].to_pylist(), object), kind="stable")
     return fit([table["words"][k].as_py() for k in order.tolist()], np.array(table["toxic"])[order] == 1)

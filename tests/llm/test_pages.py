@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 
 from shoplens.llm import main_text, urls, warc
 
@@ -58,3 +60,37 @@ def test_longest_rule_judges_a_url(spark):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict in ([verdict] if verdict else ["allow", "block"])
     assert urls.judge(table.limit(0)).count() == 0
+
+
+ARTICLE = (
+    "<h1>The river</h1><p>The river rose by two metres this week, and the town closed both of its bridges.</p>"
+    "<p>Farmers moved their cattle to higher ground before the fields were under water again.</p>"
+)
+
+
+def test_articles_in_wrappers_named_after_what_is_beside_them():
+    tree = main_text.trained_tree()
+    whole = re.sub("<[^>]+>", "\n", ARTICLE).split("\n")
+    whole = "\n".join(filter(None, whole))
+    for wrapper in ("<div class='site with-sidebar'>%s</div>", "<div class='post no-comments'>%s</div>"):
+        assert main_text.main_text(wrapper % ARTICLE, tree) == whole
+    headline = "<article><div class='entry-header'><h1>Headline</h1></div>%s</article>"
+    assert main_text.main_text(headline % ARTICLE, tree) == "Headline\n" + whole
+    # Made up for the test: an advert and comments in elements whose end tags may be left out.
+    beside = (
+        "<p class='advert'>Buy two pairs of shoes today and pay for only one of them, in every shop and on our page."
+        "<ul><li class='comment'>I live next to the bridge and it was loud all night long, but nobody was hurt."
+        "<li class='comment'><div><p>Same here, said the one who lives on the other side of the bridge.</p></div></ul>"
+    )
+    assert main_text.main_text(f"<article>{ARTICLE}{beside}</article>", tree) == whole
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    # Made up for the test: quotes that stay open, and elements that are never closed.
+    for part in ("<p title=\"x>word ", "<div><p>word</p>"):
+        times = []
+        for count in (5_000, 40_000):
+            begin = time.perf_counter()
+            main_text.blocks(part * count)
+            times.append(time.perf_counter() - begin)
+        assert times[1] < 30 * times[0]

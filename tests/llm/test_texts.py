@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from rows import docs, words
@@ -45,6 +46,36 @@ def test_repeats_of_short_lines_and_sentences(spark):
     ]
 
 
+def test_only_what_repeats_is_removed(spark):
+    long = ["This is the first of the long sentences. ", "Another long sentence is found right here. "]
+    texts = ["".join(long), f"{long[0]}Call Bob. {long[1]}", f"Paris. {long[0]}", f"{long[0]}Call Bob. {long[1]}"]
+    found = [r.text for r in repeats.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [texts[0], "Call Bob. ", "Paris. ", ""]
+
+    # Random texts: what occurs once stays, and a long sentence stays exactly once.
+    draw = random.Random(6)
+    short, long = ([f"{' '.join(words(k, size, 9999))}. " for k in range(40)] for size in (2, 8))
+    texts = [draw.choices(short + long, k=draw.randrange(12)) for _ in range(60)]
+    texts = [[part + ("\n" if draw.random() < 0.2 else "") for part in parts] for parts in texts]
+    before = Counter(part.strip() for parts in texts for part in parts)
+    rows = repeats.remove_repeats(docs(spark, ["".join(parts) for parts in texts])).collect()
+    after = Counter(f"{part.strip()}." for r in rows for part in r.text.split(".") if part.strip())
+    assert all(after[part] == 1 for part, n in before.items() if n == 1 or part + " " in long)
+    assert not after - before
+
+
+def test_samples_count_copies_once_and_hold_rare_languages(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 40)
+    vocabulary = {"xx": "zuk", "yy": "bel"}
+    rows = [("xx", "the same text in every row")] * 3000
+    rows += [("xx", " ".join(f"{vocabulary['xx']}{w}" for w in words(k, 20))) for k in range(2000)]
+    rows += [("yy", " ".join(f"{vocabulary['yy']}{w}" for w in words(k, 20))) for k in range(5)]
+    model = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ["xx", "yy"]
+    found = language.identify(docs(spark, ["belw1 belw2 belw3", "zukw1 zukw2 zukw3"]), model)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["yy", "xx"]
+
+
 def test_leaks_find_full_and_edited_copies(spark):
     items = [" ".join(words(seed, 30, 5000)) for seed in range(20)]
     edited = items[1].split()
