@@ -50,8 +50,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out sentences and lines that an earlier document has."""
-    return repeats.remove_repeats(docs).drop("removed")
+    """Cut out sentences and lines that an earlier document has.
+
+    Every row and column stays, also where a text becomes empty.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest")
+    found = repeats.remove_repeats(docs.select("doc_id", "text", rest))
+    return found.select(*("text" if c == "text" else f"rest.`{c}`" for c in docs.columns))
 
 
 def cut_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
