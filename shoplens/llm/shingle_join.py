@@ -96,6 +96,8 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                 size = documents = 0
         if size:
             yield frequent(block, documents)
+        # The process goes on to other tasks.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(profile, "doc_id long, n long, digest long, digest2 long, bits array<long>, shingle long")
 
@@ -164,19 +166,20 @@ def _segments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)).astype(np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             batch = batch.filter(pa.array(passes(bitmap, batch.column("filter_bit").to_numpy())))
-            ids = batch.column("doc_id").to_pylist()
-            for at in range(0, len(ids), 500):
-                rows = []
-                for doc_id, values in zip(ids[at : at + 500], _sets(batch.slice(at, 500), width), strict=True):
-                    parts = np.split(values, np.searchsorted(values, bounds))
-                    rows += [(doc_id, k, len(values), part.tobytes()) for k, part in enumerate(parts)]
+            rows = []
+            for doc_id, values in zip(batch.column("doc_id").to_pylist(), _sets(batch, width), strict=True):
+                parts = np.split(values, np.searchsorted(values, bounds))
+                rows += [(doc_id, k, len(values), part.tobytes()) for k, part in enumerate(parts)]
+            if rows:
                 kinds = pa.int64(), pa.int32(), pa.int64(), pa.binary()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                     names=["doc_id", "fragment", "n", "shingles"],
                 )
+        # The process goes on to other tasks.
+        pa.default_memory_pool().release_unused()
 
     docs = with_filter_bit(docs.where("doc_id is not null"), "doc_id")
     return docs.mapInArrow(cut, "doc_id long, fragment int, n long, shingles binary")

@@ -80,6 +80,12 @@ class Words(NamedTuple):
         return (total.T / self.lengths()).T
 
 
+def _scores(words: list[bytes], weights: np.ndarray) -> np.ndarray:
+    """The scores of any number of words, a part of them at a time."""
+    parts = (Words.of(words[at : at + 20_000]) for at in range(0, len(words), 20_000))
+    return np.concatenate([np.zeros(0), *(part.scores(weights) for part in parts)])
+
+
 class Model(NamedTuple):
     """Weights of triples, the bias of a word, and a document's calibration."""
 
@@ -142,7 +148,7 @@ def fit(words: list[bytes], toxic: np.ndarray) -> Model:
         return never
 
     others = sorted(clean, key=lambda w: (-clean[w], w))
-    known, suspects = Words.of(others), [w for w, n in often.items() if n >= LEAST_DOCUMENTS and w not in clean]
+    suspects = [w for w, n in often.items() if n >= LEAST_DOCUMENTS and w not in clean]
     random = np.random.default_rng(1).permutation(len(others))[:NEGATIVES]
     negatives = np.unique(np.r_[np.arange(min(len(others), NEGATIVES // 4)), random])
     for _ in range(3):
@@ -159,14 +165,14 @@ def fit(words: list[bytes], toxic: np.ndarray) -> Model:
         weights = _machine(near @ root, np.arange(len(examples)) < len(insults))
         model = never._replace(weights=(slots @ (root @ weights[:-1])).astype(np.float32), bias=float(weights[-1]))
         # Next, the harmless words that look worst, and other words of toxic documents that look toxic.
-        hardest = np.argsort(known.scores(model.weights))[-NEGATIVES // 4 :]
+        hardest = np.argsort(_scores(others, model.weights))[-NEGATIVES // 4 :]
         negatives = np.r_[np.setdiff1d(negatives, hardest), hardest]
         if suspects:
-            looks = Words.of(suspects).scores(model.weights) + model.bias
+            looks = _scores(suspects, model.weights) + model.bias
             insults = [*few, *(w for w, look in zip(suspects, looks, strict=True) if look > 0 and w not in few)]
 
     every = sorted(clean.keys() | often.keys())
-    score = dict(zip(every, Words.of(every).scores(model.weights) + model.bias, strict=True))
+    score = dict(zip(every, _scores(every, model.weights) + model.bias, strict=True))
     worst = np.array([max((score[w] for w in found), default=-1.0) for found in sets])
     return model._replace(**_calibrated(worst, labels))
 
@@ -224,7 +230,7 @@ def learn(labelled: DataFrame) -> Model:
     """Fit a model to texts labelled by ``toxic`` (0 or 1).
 
     Rows with a null label are left out and copies count once.  Of more than 4,000
-    texts, about so many are learned from, chosen by a hash of the text.  Without words that
+    rows, the texts of about so many are learned from, chosen by a hash of the text.  Without words that
     tell toxic texts from others, the model finds nothing toxic.
     """
 
@@ -239,8 +245,7 @@ def learn(labelled: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("toxic")], names=["words", "toxic"])
 
     labelled = labelled.select("text", F.col("toxic").cast("int")).where("toxic is not null")
-    different = labelled.select(F.xxhash64("text")).distinct().count()
-    parts = max(1, -(-different // SAMPLE))
+    parts = max(1, -(-labelled.count() // SAMPLE))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).distinct()
     table = sample.mapInArrow(words, "words binary, toxic int").toArrow()
     order = np.argsort(np.array(table["words"].to_pylist(), object), kind="stable")
