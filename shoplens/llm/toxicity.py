@@ -163,7 +163,8 @@ def fit(words: list[bytes], toxic: np.ndarray) -> Model:
         examples = [*insults, *(others[i] for i in negatives)]
         near = np.concatenate([Words.of(examples[at : at + 500]).scores(slots) for at in range(0, len(examples), 500)])
         weights = _machine(near @ root, np.arange(len(examples)) < len(insults))
-        model = never._replace(weights=(slots @ (root @ weights[:-1])).astype(np.float32), bias=float(weights[-1]))
+        model = never._replace(weights=slots @ (root @ weights[:-1]).astype(np.float32), bias=float(weights[-1]))
+        del slots, near  # The largest arrays, before the next round makes its own.
         # Next, the harmless words that look worst, and other words of toxic documents that look toxic.
         hardest = np.argsort(_scores(others, model.weights))[-NEGATIVES // 4 :]
         negatives = np.r_[np.setdiff1d(negatives, hardest), hardest]
