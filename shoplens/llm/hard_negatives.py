@@ -169,7 +169,9 @@ def _best_rows(rows: DataFrame, anchors: DataFrame, keep: int, scale: int, share
         rows, anchors = (df.join(sizes, "label").withColumn("part", F.col("label")) for df in (rows, anchors))
     else:
         sizes = {"part": 0, "slices": rows.count() // ROWS_AT_ONCE + 1, "blocks": anchors.count() // ANCHORS_AT_ONCE + 1}
-        rows, anchors = (df.withColumns({name: F.lit(n) for name, n in sizes.items()}) for df in (rows, anchors))
+        # Both sides must have keys of one type, or equal ones are dealt to different tasks.
+        sizes = {name: F.lit(n).cast("long") for name, n in sizes.items()}
+        rows, anchors = (df.withColumns(sizes) for df in (rows, anchors))
     anchors = anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     places = [StructField("turn", LongType()), StructField("parent", LongType()), StructField("distance", DoubleType())]
     schema = StructType([*anchors.schema, *places])
