@@ -13,6 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.work import saved
+
 #: Host and path prefix, and what happens to the URLs below; the longest wins.
 RULES = {
     "org/": "allow",
@@ -47,28 +49,25 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def with_templates(pages: DataFrame, least_share: float = 0.05) -> DataFrame:
+def with_templates(paths: DataFrame, least_paths: int = 5) -> DataFrame:
     """Add ``template``, the path with wildcards for its variable segments, and
     ``branch``, its first segment.
 
-    A segment stays if at least ``least_share`` of its host's paths have it at
-    that depth, so a host keeps at most ``1 / least_share`` for each depth.
+    ``paths`` has each ``host`` and ``path`` once.  A segment stays if at least
+    ``least_paths`` paths of its host have it at that depth.  Other sections of
+    the host don't matter, so a section is treated alike on hosts of any size.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    pages = pages.withColumn("segments", segments)
-    each = pages.select("host", F.posexplode("segments").alias("depth", "segment"))
-    counts = each.groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
-    totals = counts.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    common = counts.join(totals, ["host", "depth"]).where((F.col("n") > 1) & (F.col("n") >= least_share * F.col("total")))
-    common = common.groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("common"))
-    kept = F.transform(
-        "segments",
-        lambda s, depth: F.when(F.array_contains("common", F.concat_ws("/", depth, s)), s).otherwise("*"),
-    )
-    pages = pages.join(common, "host", "left").withColumn("kept", F.coalesce(kept, F.transform("segments", lambda s: F.lit("*"))))
-    return pages.withColumn("template", F.concat_ws("/", "kept")).withColumn("branch", F.col("kept")[0]).drop(
-        "segments", "common", "kept"
-    )
+    each = paths.select("host", "path", F.posexplode(segments).alias("depth", "segment"))
+    place = ["host", "depth", "segment"]
+    fixed = each.groupBy(*place).agg(F.count("*").alias("n")).where(F.col("n") >= least_paths)
+    # A saved side lets Spark split a section that has a large share of all paths.
+    fixed = saved(fixed.select(*place, F.col("segment").alias("kept")), "url-segments")
+    step = F.struct("depth", F.coalesce("kept", F.lit("*")).alias("kept"))
+    kept = each.join(fixed, place, "left").groupBy("host", "path").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    kept = kept.select("host", "path", F.col("steps.kept").alias("kept"))
+    kept = kept.select("host", "path", F.concat_ws("/", "kept").alias("template"), F.col("kept")[0].alias("branch"))
+    return paths.join(kept, ["host", "path"])
 
 
 def _smoothed(blocked: str, labelled: str, above: Column, weight: float) -> Column:
@@ -87,8 +86,9 @@ def template_purity(labelled: DataFrame, weight: float = 4.0) -> DataFrame:
     leaves = labelled.groupBy("host", "branch", "template").agg(blocked.alias("blocked"), known.alias("labelled"))
     def sums(name: str) -> list[Column]:
         return [F.sum("blocked").alias(f"{name}_blocked"), F.sum("labelled").alias(f"{name}_labelled")]
-    anywhere = leaves.groupBy("template").agg(*sums("like"))
-    branches = leaves.groupBy("host", "branch").agg(*sums("branch"))
+    leaves = saved(leaves, "url-templates")
+    anywhere = saved(leaves.groupBy("template").agg(*sums("like")), "url-templates")
+    branches = saved(leaves.groupBy("host", "branch").agg(*sums("branch")), "url-branches")
     overall = leaves.agg(*sums("all")).select(
         ((F.coalesce("all_blocked", F.lit(0)) + 1) / (F.coalesce("all_labelled", F.lit(0)) + 4)).alias("share")
     )
@@ -109,14 +109,15 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, most_blocked: float =
     ``page_id``, ``host``, ``path``, the ``rule`` that decided (null if none),
     the ``verdict``, and the ``template`` with its ``blocked_share``.  A null URL
     has an empty host and path and is judged like any other; repeated rows are
-    judged alike and an empty table gives no rows.
+    judged alike and count once, and an empty table gives no rows.
     """
     url = F.col("url")
     parsed = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    parsed = parsed.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    paths = parsed.select("host", "path").distinct().withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     said = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(what)) for rule, what in rules.items()))
-    known = with_templates(parsed.withColumn("verdict", said))
+    known = saved(with_templates(saved(paths.withColumn("verdict", said), "url-paths")), "url-paths")
     learned = F.when(F.col("blocked_share") > most_blocked, "block").otherwise("allow")
-    return known.join(template_purity(known), ["host", "template"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", "blocked_share"
+    judged = known.join(template_purity(known), ["host", "template"]).withColumn("verdict", F.coalesce("verdict", learned))
+    return parsed.join(judged, ["host", "path"]).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "blocked_share"
     )

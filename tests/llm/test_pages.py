@@ -62,6 +62,25 @@ def test_longest_rule_judges_a_url(spark):
     assert urls.judge(table.limit(0)).count() == 0
 
 
+def test_a_section_keeps_its_verdict_when_its_host_grows(spark):
+    # Invented hosts: the rules block /spam/ on one and allow everything on the other.
+    rules = {"bad.test/spam/": "block", "good.test/": "allow"}
+    section = [f"http://big.test/spam/{k}" for k in range(40)] + [f"http://big.test/news/{k}" for k in range(240)]
+    named = [f"http://{host}/{part}/{k}" for host, part in (("bad.test", "spam"), ("good.test", "news")) for k in range(50)]
+    unrelated = [f"http://big.test/{k % 300}x/{k}" for k in range(1500)]
+
+    def verdicts(links):
+        rows = [(k, link, None, None) for k, link in enumerate([*section, *named, *links, *links[:9]])]
+        judged = urls.judge(pages(spark, rows), rules).collect()
+        assert len(judged) == len(rows)
+        return {r.page_id: (r.template, r.verdict) for r in judged if r.page_id < len(section)}
+
+    alone, among_others = verdicts([]), verdicts(unrelated)
+    assert alone == among_others
+    assert {alone[k] for k in range(40)} == {("spam/*", "block")}
+    assert {alone[k] for k in range(40, 280)} == {("news/*", "allow")}
+
+
 ARTICLE = (
     "<h1>The river</h1><p>The river rose by two metres this week, and the town closed both of its bridges.</p>"
     "<p>Farmers moved their cattle to higher ground before the fields were under water again.</p>"
