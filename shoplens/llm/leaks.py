@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents.
 
-The word n-grams of the items are seeds, frequent ones too, since an edited copy
-may have no others left.  Where a document has one and enough of the item's words
-around it, these words are aligned with the item's by the Smith-Waterman
-algorithm, so that edited and paraphrased copies score too.
+The items' rare word n-grams are seeds: those that few items have, so that a phrase
+that many items share doesn't lead to all of them.  Where a document has one and
+enough of the item's words around it, these words are aligned with the item's by the
+Smith-Waterman algorithm, so that edited and paraphrased copies score too.  In scripts
+without spaces each letter counts as a word.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import shingles, texts, word_hashes
 
 SEED_WORDS = 3
+#: A seed is in so many items at most; an item of frequent n-grams has its rarest few.
+RARE_ITEMS, LEAST_SEEDS = 16, 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: The share of an item's best possible alignment score that makes a leak.
 LEAST_SCORE = 0.5
@@ -87,7 +90,7 @@ def _passages(item: np.ndarray, words: np.ndarray, low: int, high: int) -> Itera
 def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterator[tuple[int, float, int, int]]:
     """The items found in a text: item, score, and the passage's byte offsets.  An
     item in several places is found in each."""
-    starts, ends, words = word_hashes(text, punctuation=True)
+    starts, ends, words = word_hashes(text, punctuation=True, letters=True)
     if not len(words):
         return
     at, seed = seeds.find(grams(words))
@@ -112,14 +115,18 @@ def leaks_in(text: np.ndarray, items: list[np.ndarray], seeds: Seeds) -> Iterato
 
 
 def _seeds(items: list[np.ndarray]) -> Seeds:
-    """All n-grams of the items."""
+    """The rare n-grams of the items, wherever the items have them."""
     found = [grams(words) for words in items]
-    sizes = [len(hashes) for hashes in found]
-    return Seeds.of(
-        np.concatenate(found),
-        np.repeat(np.arange(len(items)), sizes),
-        np.concatenate([np.arange(n) for n in sizes]),
-    )
+    sizes = np.array([len(hashes) for hashes in found])
+    hashes, item = np.concatenate(found), np.repeat(np.arange(len(items)), sizes)
+    first = np.cumsum(sizes) - sizes
+    position = np.arange(len(hashes)) - first[item]
+    _, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    often = counts[place]
+    rank = np.empty_like(position)
+    rank[np.lexsort((position, often, item))] = position
+    rare = (often <= RARE_ITEMS) | (rank < LEAST_SEEDS)
+    return Seeds.of(hashes[rare], item[rare], position[rare])
 
 
 def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
@@ -134,26 +141,31 @@ def _pass(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame
                     at = len(text[:start].tobytes().decode())
                     rows.append((doc_id, ids[number], score, at, at + len(passage), passage))
             kinds = pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.string()
-            names = ["doc_id", "item_id", "score", "start", "end", "passage"]
+            names = ["doc_id", "text_id", "score", "start", "end", "passage"]
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        search, "doc_id long, item_id long, score double, start long, end long, passage string"
+        search, "doc_id long, text_id long, score double, start long, end long, passage string"
     )
 
 
+def _text_id() -> Column:
+    """Stands for all items of one text, which are searched for once."""
+    return F.xxhash64("text")
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Ids and words of the items, so many at once that a task can hold them."""
-    benchmark = benchmark.select("item_id", "text").where("text is not null")
+    """Text ids and words of the items, so many at once that a task can hold them."""
+    benchmark = benchmark.where("text is not null").select(_text_id().alias("text_id"), "text").distinct()
     parts = max(1, -(-benchmark.count() // ITEMS_A_PASS))
     for part in range(parts):
-        block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
+        block = benchmark.where(F.pmod("text_id", F.lit(parts)) == part).toArrow().combine_chunks()
         pairs = [
             (item, words)
             for batch in block.to_batches()
             for item, text in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True)
-            if len(words := word_hashes(text, punctuation=True)[2])
+            if len(words := word_hashes(text, punctuation=True, letters=True)[2])
         ]
         if pairs:
             ids, items = zip(*pairs, strict=True)
@@ -166,7 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  ``score`` is the share of the item's best
     alignment score, 0.5 at least and 1 for a full copy; ``start`` and ``end`` are
-    character offsets of the ``passage``.  Null, empty and wordless texts match
+    character offsets of the ``passage``.  A passage is found for an item by what few
+    items have, so questions of one form aren't all found in a copy of one.  Null, empty and wordless texts match
     nothing, repeated rows are found each for itself, and an empty table gives no
     rows.
     """
@@ -175,7 +188,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         none = "cast(null as {}) as {}".format
         kinds = {"item_id": "long", "score": "double", "start": "long", "end": "long", "passage": "string"}
         return docs.select(F.col("doc_id").cast("long"), *(F.expr(none(k, c)) for c, k in kinds.items())).limit(0)
-    return reduce(DataFrame.unionAll, found)
+    items = benchmark.select(_text_id().alias("text_id"), F.col("item_id").cast("long"))
+    columns = "doc_id", "item_id", "score", "start", "end", "passage"
+    return reduce(DataFrame.unionAll, found).join(items, "text_id").select(*columns)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import mix, texts, word_hashes
+from shoplens.llm.words import mix, texts, unspaced_letters, word_hashes
 from shoplens.llm.work import saved
 
 #: Shorter sentences repeat by chance; they count as whole lines or with their neighbours.
@@ -44,16 +44,6 @@ class Units(NamedTuple):
     lines: np.ndarray
 
 
-def _unspaced_letters(text: np.ndarray) -> np.ndarray:
-    """Where the letters of scripts without spaces between words begin: Chinese,
-    Japanese, Thai, Lao, Burmese and Khmer."""
-    at = np.flatnonzero(text[:-1] >= 0xE0)
-    lead, then = text[at], text[at + 1]
-    east = ((lead >= 0xE3) & (lead <= 0xE9) & ((lead > 0xE3) | (then > 0x80))) | ((lead == 0xF0) & (then >= 0xA0))
-    thai_lao = (lead == 0xE0) & (then >= 0xB8) & (then <= 0xBB)
-    return at[east | thai_lao | ((lead == 0xE1) & ((then <= 0x82) | (then == 0x9E) | (then == 0x9F)))]
-
-
 def _hashed(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One hash for the ordered values of each group."""
     place = np.arange(len(values)) - np.repeat(first, counts)
@@ -83,7 +73,7 @@ def units(text: np.ndarray) -> Units:
     lines = np.searchsorted(np.flatnonzero(_LINE_END[text]), begins)
     begins[0] = 0
     if other:
-        letters = np.searchsorted(_unspaced_letters(text), np.r_[begins, len(text)])
+        letters = np.searchsorted(unspaced_letters(text), np.r_[begins, len(text)])
         counts = np.maximum(counts, np.diff(letters))
     return Units(begins, counts, hashes, lines)
 

@@ -39,12 +39,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U64(32))
 
 
-def word_hashes(text: np.ndarray, punctuation: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unspaced_letters(text: np.ndarray) -> np.ndarray:
+    """Where the letters of scripts without spaces between words begin: Chinese,
+    Japanese, Thai, Lao, Burmese and Khmer."""
+    at = np.flatnonzero(text[:-1] >= 0xE0)
+    lead, then = text[at], text[at + 1]
+    east = ((lead >= 0xE3) & (lead <= 0xE9) & ((lead > 0xE3) | (then > 0x80))) | ((lead == 0xF0) & (then >= 0xA0))
+    thai_lao = (lead == 0xE0) & (then >= 0xB8) & (then <= 0xBB)
+    return at[east | thai_lao | ((lead == 0xE1) & ((then <= 0x82) | (then == 0x9E) | (then == 0x9F)))]
+
+
+def word_hashes(
+    text: np.ndarray, punctuation: bool = False, letters: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte offsets where words start and end, and the words' hashes.
 
     ``text`` holds the UTF-8 bytes.  Words are runs of bytes other than ASCII
-    white space; with ``punctuation``, ASCII punctuation separates them too.
-    A-Z count as a-z.
+    white space; with ``punctuation``, ASCII punctuation separates them too, and
+    with ``letters``, each letter of a script without spaces is a word.  A-Z count
+    as a-z.
     """
     inside = np.zeros(len(text) + 2, bool)
     np.logical_not((_PUNCTUATION if punctuation else _WHITE)[text], out=inside[1:-1])
@@ -52,6 +65,11 @@ def word_hashes(text: np.ndarray, punctuation: bool = False) -> tuple[np.ndarray
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
         return starts, ends, np.zeros(0, np.uint64)
+    if letters and text.max() >= 0xE0:
+        first = unspaced_letters(text)
+        cuts = np.union1d(first, first + 3 + (text[first] >= 0xF0))
+        cuts = cuts[inside[cuts] & inside[cuts + 1]]
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
     size = 1 << max(17, int(len(text)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(text) + 1, np.uint64)

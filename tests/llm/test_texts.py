@@ -104,6 +104,26 @@ def test_leaks_find_copies_with_every_fifth_word_changed(spark):
         assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
 
 
+def test_leaks_of_items_that_share_most_words(spark):
+    # Invented questions of one form; each text has an edited copy of one of them.
+    names = [words(seed, 3, 3000) for seed in range(300)]
+    items = ["what is the name of the {} that the {} found in the {} of the town".format(*some) for some in names]
+    texts = [f"one may ask {items[k].replace('the town', 'a town')} today" for k in range(0, 300, 30)]
+    again = [(k + 1000, item) for k, item in enumerate(items[:31])]  # repeated items are found too
+    benchmark = spark.createDataFrame([*enumerate(items), *again], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs(spark, texts), benchmark).collect()}
+    assert found >= {(k + 1, 30 * k) for k in range(10)} | {(1, 1000), (2, 1030)}
+    assert len(found) < 40
+
+
+def test_leaks_in_scripts_without_spaces(spark):
+    item = "长江是亚洲最长的河流它从高原流向东海"
+    texts = [f"我们知道{item}所以很多人住在那里。", "今天天气很好我们去公园看花然后回家吃饭。"]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    (found,) = leaks.find_leaks(docs(spark, texts), benchmark).collect()
+    assert (found.doc_id, found.item_id, found.passage, found.score) == (1, 7, item, 1.0)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # The insults are invented words; each has endings, as in an inflected language.
     draw = random.Random(2)
