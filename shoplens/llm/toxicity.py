@@ -23,10 +23,14 @@ from shoplens.llm.words import texts, word_hashes
 #: At most about so many labelled documents are learned from.
 SAMPLE = 4000
 #: A triple spans so many characters at most; each gap costs a factor.
-SPAN, GAP = 5, 0.6
+SPAN, GAP = 5, 0.8
 LANDMARKS, NEGATIVES = 256, 8000
 #: An insult is in so many toxic documents at least, and in almost no others.
 LEAST_DOCUMENTS = 3
+#: A word in so many toxic documents that are no copies of each other is surely one.
+UNLIKE_DOCUMENTS = 10
+#: Characters that disguise an insult when put between its letters.
+_PUT_IN = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8)
 _SLOTS = 1 << 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -98,7 +102,7 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
 
 
-def _machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+def _machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, both classes
     weighing the same; the last weight is the bias."""
     features = np.c_[features, np.ones(len(features))]
@@ -113,56 +117,71 @@ def _machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3) ->
     return weights
 
 
-def _insults(documents: list[set[bytes]], clean: dict[bytes, int], often: dict[bytes, int]) -> list[bytes]:
-    """Words that tell toxic documents from others: each is the most frequent one
-    that explains documents without the words chosen before it."""
-    left, chosen = documents, []
-    telling = {word for word, n in often.items() if n >= LEAST_DOCUMENTS and n > 50 * clean.get(word, 0)}
+def _insults(documents: list[np.ndarray], clean: np.ndarray, often: np.ndarray, every: list[bytes]) -> list[bytes]:
+    """Words that tell toxic documents from others: those in many unlike documents,
+    then each most frequent one that explains documents without the words before it."""
+    telling = (often >= LEAST_DOCUMENTS) & (often > 50 * clean)
+    # Near copies mostly have the same first word in a random order, and so count once.
+    order = np.random.default_rng(3).permutation(len(every))
+    pairs = {(word, order[words].min()) for words in documents for word in words[telling[words]].tolist()}
+    unlike = np.bincount(np.array([word for word, _ in pairs], np.int64), minlength=len(every))
+    sure = np.flatnonzero(unlike >= UNLIKE_DOCUMENTS)
+    chosen = [every[w] for w in sorted(sure.tolist(), key=lambda w: (-unlike[w], every[w]))]
+    left = [words[telling[words]] for words in documents if not np.isin(words, sure).any()]
     while left:
-        counts: dict[bytes, int] = {}
-        for words in left:
-            for word in words & telling:
-                counts[word] = counts.get(word, 0) + 1
-        word = max(counts, key=lambda w: (counts[w], often[w], w), default=b"")
-        if counts.get(word, 0) < LEAST_DOCUMENTS:
+        counts = np.bincount(np.concatenate(left), minlength=len(every))
+        if counts.max(initial=0) < LEAST_DOCUMENTS:
             break
-        chosen.append(word)
+        word = max(np.flatnonzero(counts == counts.max()).tolist(), key=lambda w: (often[w], every[w]))
+        chosen.append(every[word])
         left = [words for words in left if word not in words]
     return chosen
 
 
+def _disguised(words: list[bytes]) -> list[bytes]:
+    """Each word with a character put in at each place between its letters."""
+    draw = np.random.default_rng(2)
+    return [
+        word[:at] + bytes([draw.choice(_PUT_IN)]) + word[at:]
+        for word in words
+        for at in range(1, len(word))
+        if word[at] & 0xC0 != 0x80
+    ]
+
+
 def fit(words: list[bytes], toxic: np.ndarray) -> Model:
     """Learn from documents' distinct words, joined by spaces, and their labels."""
     first = dict(zip(words, toxic.tolist(), strict=True))  # copies count once
-    sets = [set(text.split()) for text in first]
-    labels = np.array(list(first.values()), bool)
-    often: dict[bytes, int] = {}
-    clean: dict[bytes, int] = {}
-    for found, label in zip(sets, labels, strict=True):
-        counts = often if label else clean
-        for word in found:
-            counts[word] = counts.get(word, 0) + 1
-    insults = _insults([s for s, label in zip(sets, labels, strict=True) if label], clean, often)
+    number: dict[bytes, int] = {}
+    documents = [np.array([number.setdefault(w, len(number)) for w in text.split()], np.int32) for text in first]
+    labels, every = np.array(list(first.values()), bool), list(number)
+    del first, number
+    marked = [found for found, label in zip(documents, labels, strict=True) if label]
+    often = np.bincount(np.concatenate([np.zeros(0, np.int32), *marked]), minlength=len(every))
+    clean = np.bincount(np.concatenate([np.zeros(0, np.int32), *documents]), minlength=len(every)) - often
+    insults = _insults(marked, clean, often, every)
     never = Model(np.zeros(_SLOTS, np.float32), -1.0, 1.0, -3.0)
-    if not insults or not clean:
+    if not insults or not clean.any():
         return never
 
-    others = sorted(clean, key=lambda w: (-clean[w], w))
-    suspects = [w for w, n in often.items() if n >= LEAST_DOCUMENTS and w not in clean]
+    others = [every[w] for w in sorted(np.flatnonzero(clean).tolist(), key=lambda w: (-clean[w], every[w]))]
+    suspects = [every[w] for w in np.flatnonzero((often >= LEAST_DOCUMENTS) & (clean == 0))]
     random = np.random.default_rng(1).permutation(len(others))[:NEGATIVES]
     negatives = np.unique(np.r_[np.arange(min(len(others), NEGATIVES // 4)), random])
     for _ in range(3):
-        few = insults[: LANDMARKS // 2]
-        landmarks = Words.of([*few, *(others[i] for i in negatives[-(LANDMARKS - len(few)) :])])
+        few, disguised = insults[: LANDMARKS // 4], _disguised(insults)
+        marks = [*few, *disguised[:: max(1, -(-len(disguised) // (LANDMARKS // 4)))]]
+        landmarks = Words.of([*marks, *(others[i] for i in negatives[-(LANDMARKS - len(marks)) :])])
         slots = np.zeros((_SLOTS, landmarks.count), np.float32)
         lengths = landmarks.lengths()
         for owner, slot, weight in landmarks.triples():
             np.add.at(slots, (slot, owner), weight / lengths[owner])
         values, vectors = np.linalg.eigh(landmarks.scores(slots))
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
-        examples = [*insults, *(others[i] for i in negatives)]
+        positives = [*insults, *disguised]
+        examples = [*positives, *(others[i] for i in negatives)]
         near = np.concatenate([Words.of(examples[at : at + 500]).scores(slots) for at in range(0, len(examples), 500)])
-        weights = _machine(near @ root, np.arange(len(examples)) < len(insults))
+        weights = _machine(near @ root, np.arange(len(examples)) < len(positives))
         model = never._replace(weights=slots @ (root @ weights[:-1]).astype(np.float32), bias=float(weights[-1]))
         del slots, near  # The largest arrays, before the next round makes its own.
         # Next, the harmless words that look worst, and other words of toxic documents that look toxic.
@@ -172,20 +191,22 @@ def fit(words: list[bytes], toxic: np.ndarray) -> Model:
             looks = _scores(suspects, model.weights) + model.bias
             insults = [*few, *(w for w, look in zip(suspects, looks, strict=True) if look > 0 and w not in few)]
 
-    every = sorted(clean.keys() | often.keys())
-    score = dict(zip(every, _scores(every, model.weights) + model.bias, strict=True))
-    worst = np.array([max((score[w] for w in found), default=-1.0) for found in sets])
+    score = _scores(every, model.weights) + model.bias
+    worst = np.array([score[found].max(initial=-1.0) for found in documents])
     return model._replace(**_calibrated(worst, labels))
 
 
 def _calibrated(worst: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-    """Slope and shift of a logistic curve from the worst word to the label."""
+    """Slope and shift of a logistic curve from the worst word to the label.  The
+    rarer class weighs more, by the root of how rare it is."""
+    share = np.where(toxic, max(1, toxic.sum()), max(1, (~toxic).sum())) ** -0.5
+    share *= len(toxic) / share.sum()
     inputs, target = np.c_[worst, np.ones(len(worst))], np.where(toxic, 0.98, 0.02)
     curve = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
-        slopes = (inputs.T * (p * (1 - p))) @ inputs + 1e-6 * np.eye(2)
-        curve = curve + np.clip(np.linalg.solve(slopes, inputs.T @ (target - p) - 1e-6 * curve), -2, 2)
+        slopes = (inputs.T * (share * p * (1 - p))) @ inputs + 1e-6 * np.eye(2)
+        curve = curve + np.clip(np.linalg.solve(slopes, inputs.T @ (share * (target - p)) - 1e-6 * curve), -2, 2)
     return {"slope": float(curve[0]), "shift": float(curve[1])}
 
 

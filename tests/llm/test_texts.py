@@ -141,6 +141,9 @@ def test_toxicity_of_held_out_texts(spark):
     right = sum(r.predicted == (k % 2 == 0) for k, r in enumerate(result[:100]))
     assert right >= 95 and [r.predicted for r in result[100:]] == [0, 0, 1, 0]
     assert all(0 <= r.score <= 1 for r in result)
+    # Insults with a letter put in, which no labelled text has.
+    disguised = [" ".join([*words(k, 40), f"{w[:at]}q{w[at:]}"]) for k, w in enumerate(("grumbol", "zwackit")) for at in range(1, 7)]
+    assert toxicity.score(docs(spark, disguised), model).where("predicted = 1").count() >= 10
     nothing = toxicity.learn(spark.createDataFrame([], "text string, toxic int"))
     assert toxicity.score(docs(spark, new), nothing).where("predicted = 1").count() == 0
 
