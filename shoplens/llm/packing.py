@@ -171,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
                     piece = ids[4 * start : 4 * (start + length)]
                     done += sequences.add((doc_id, start, length, zlib.crc32(piece), total, piece), length)
                     start += length
-                if len(done) > 20_000:
+                if len(done) > 2_000:
                     yield batch(done)
                     done = []
         for placed in sequences.rest():

@@ -34,7 +34,7 @@ _PUT_IN = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8)
 _SLOTS = 1 << 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 
 
 class Words(NamedTuple):
@@ -237,7 +237,7 @@ def worst_words(some: list[np.ndarray], model: Model) -> np.ndarray:
 
 
 def _chunks(some: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Runs of texts of about a megabyte together, or of one longer text."""
+    """Runs of texts of about a quarter of a megabyte together, or of one longer text."""
     at, size = 0, 0
     for k, text in enumerate(some):
         size += len(text)
