@@ -11,6 +11,7 @@ from rows import docs, words
 
 from shoplens.llm.near_vectors import build, linked_vectors, links_between
 from shoplens.llm.shingle_join import linked_documents, signature
+from shoplens.llm.work import BATCH_ROWS, saved
 
 
 def smallest_reachable(ids, linked):
@@ -63,6 +64,15 @@ def test_signatures_never_differ_more_than_the_sets():
         assert differing <= len(np.setxor1d(a, b))
 
 
+def test_python_gets_saved_rows_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 5 * BATCH_ROWS, 1, 1)
+    sizes = rows.mapInArrow(lambda batches: (b.slice(0, 1).set_column(0, "n", [b.num_rows]) for b in batches), "n long")
+    assert [n for (n,) in saved(sizes, "sizes").collect()] == [BATCH_ROWS] * 5
+    assert spark.conf.get(setting) == before
+
+
 def test_graph_search_finds_all_links_of_dense_and_sparse_groups():
     draw = np.random.default_rng(1)
     centres = np.repeat(draw.normal(size=(60, 32)), [700] + [10] * 59, axis=0)
