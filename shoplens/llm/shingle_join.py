@@ -9,7 +9,8 @@ documents share one of their first shingles (the prefix).  Frequent shingles
 come last in that order, so that common lines don't lead to pairs.  Groups of
 copies don't lead to all pairs either: documents that share a shingle are first
 compared with one of them, and then only with those of other groups.  Short bit
-signatures rule out most pairs before their sets are fetched.
+signatures rule out most pairs, and outlines, which grow with the set, nearly all
+others, so that few sets but those of similar documents are fetched.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ WIDTH = 5
 #: Similarity, as a ratio of whole numbers.
 LEAST_SHARED, OF_ALL = 80, 100
 FRAGMENTS = 8
-#: So many fragments are counted first; most pairs already differ too much there.
-FIRST_FRAGMENTS = 2
 #: A shingle is frequent if it is in more than one of so many documents, which
 #: bounds how many frequent ones there can be, whatever the corpus.
 FREQUENT = 10_000
@@ -46,15 +45,28 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def signature(values: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each of 512 slots.  Two sets
-    differ in at least as many shingles as their signatures differ in bits."""
-    slots = 64 * _SIGNATURE_LONGS
+def signature(values: np.ndarray, slots: int = 64 * _SIGNATURE_LONGS) -> np.ndarray:
+    """The parity of the number of shingles in each slot.  Two sets differ in at
+    least as many shingles as their signatures differ in bits."""
     return np.packbits(np.bincount((values % np.uint64(slots)).astype(np.int64), minlength=slots) & 1 == 1).view(np.int64)
 
 
+def outline(values: np.ndarray) -> np.ndarray:
+    """A signature with at least one slot for each shingle."""
+    return signature(values, 1 << max(6, (len(values) - 1).bit_length()))
+
+
+def least_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many shingles two sets differ at least, by their outlines."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    # Of signed numbers, NumPy would count the bits of their absolute values.
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+
+
 def profiles(docs: DataFrame, width: int) -> DataFrame:
-    """A row per document with the size, digest and signature of its set, and rows
+    """A row per document with the size, digest, signature and outline of its set, and rows
     with the shingles that are frequent in a block of documents (``shingle``, ``n``).
     """
 
@@ -67,10 +79,10 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
         often = np.unique(values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]])
         counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
         nothing = pa.nulls(len(often), pa.int64())
-        columns = [nothing, pa.array(counts), nothing, nothing, pa.nulls(len(often), longs), _signed(often)]
+        columns = [nothing, pa.array(counts), nothing, nothing, pa.nulls(len(often), longs), _signed(often), pa.nulls(len(often), pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=names)
 
-    names, longs = ["doc_id", "n", "digest", "digest2", "bits", "shingle"], pa.list_(pa.int64())
+    names, longs = ["doc_id", "n", "digest", "digest2", "bits", "shingle", "outline"], pa.list_(pa.int64())
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, documents = [], 0, 0
@@ -85,6 +97,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                     _signed(digests[:, 1].copy()),
                     pa.array([signature(s) for s in found], longs),
                     pa.nulls(len(found), pa.int64()),
+                    pa.array([outline(s).tobytes() for s in found], pa.binary()),
                 ],
                 names=names,
             )
@@ -99,7 +112,9 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
         # The process goes on to other tasks.
         pa.default_memory_pool().release_unused()
 
-    return docs.mapInArrow(profile, "doc_id long, n long, digest long, digest2 long, bits array<long>, shingle long")
+    return docs.mapInArrow(
+        profile, "doc_id long, n long, digest long, digest2 long, bits array<long>, shingle long, outline binary"
+    )
 
 
 def _first_shingles(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, width: int) -> DataFrame:
@@ -185,8 +200,27 @@ def _segments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, n long, shingles binary")
 
 
-def similar(docs: DataFrame, pairs: DataFrame, width: int = WIDTH) -> DataFrame:
+def _may_be_similar(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` that their sets' ``outlines`` don't rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(batch.column("outline_a"), batch.column("outline_b"), strict=True)
+            apart = [least_apart(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) for pair in sides]
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            near = (OF_ALL + LEAST_SHARED) * np.array(apart, np.int64) <= (OF_ALL - LEAST_SHARED) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    def side(name: str) -> DataFrame:
+        return outlines.withColumnsRenamed({"doc_id": name, "n": f"n_{name}", "outline": f"outline_{name}"})
+
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(compare, "a long, b long").distinct()
+
+
+def similar(docs: DataFrame, pairs: DataFrame, outlines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+    pairs = saved(_may_be_similar(pairs, outlines), "shingle-likely")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     segments = saved(_segments(docs, wanted, width), "shingle-segments")
 
@@ -203,17 +237,10 @@ def similar(docs: DataFrame, pairs: DataFrame, width: int = WIDTH) -> DataFrame:
                 apart.append(len(x) + len(y) - 2 * len(np.intersect1d(x, y, True)))
             yield batch.drop_columns(["of_a", "of_b"]).append_column("apart", pa.array(apart, pa.int64()))
 
-    def differing(pairs: DataFrame, fragments: str) -> DataFrame:
-        """Pairs that may be similar by the shingles that only one of them has."""
-        both = pairs.join(side("a").where(fragments), "a").join(side("b").where(fragments), ["b", "fragment"])
-        partial = both.select("a", "b", "n_a", "n_b", "before", "of_a", "of_b").mapInArrow(
-            count, "a long, b long, n_a long, n_b long, before long, apart long"
-        )
-        total = partial.groupBy("a", "b", "n_a", "n_b").agg((F.max("before") + F.sum("apart")).alias("before"))
-        return total.where((OF_ALL + LEAST_SHARED) * F.col("before") <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
-
-    first = differing(pairs.withColumn("before", F.lit(0).cast("long")), f"fragment < {FIRST_FRAGMENTS}")
-    return differing(saved(first.select("a", "b", "before"), "shingle-likely"), f"fragment >= {FIRST_FRAGMENTS}")
+    both = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+    partial = both.select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(count, "a long, b long, n_a long, n_b long, apart long")
+    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("apart").alias("apart"))
+    return total.where((OF_ALL + LEAST_SHARED) * F.col("apart") <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
 
 
 def _sizes_fit() -> Column:
@@ -242,7 +269,8 @@ def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = saved(profiles(docs, width), "shingle-profiles")
-    sizes = found.where("shingle is null").drop("shingle")
+    sizes = found.where("shingle is null").drop("shingle", "outline")
+    outlines = found.where("shingle is null and doc_id is not null").select("doc_id", "n", "outline")
     bound = max(2, sizes.count() / FREQUENT)
     often = found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= bound)
     often = often.toPandas().to_numpy(np.int64).reshape(-1, 2)
@@ -269,7 +297,7 @@ def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     near = _ordered(near.withColumns({"a": F.col("hub.doc_id"), "n_a": F.col("hub.n")}).where(_sizes_fit()))
     near = near.join(side("a"), "a").join(side("b"), "b").where(_possible())
     tried = saved(near.select("a", "b").distinct(), "shingle-pairs")
-    links = saved(similar(docs, tried, width).select("a", "b"), "shingle-links")
+    links = saved(similar(docs, tried, outlines, width).select("a", "b"), "shingle-links")
     groups = components(links).withColumnRenamed("node", "doc_id")
 
     # Then the documents of groups that share a shingle but no link yet.  A group
@@ -288,7 +316,7 @@ def linked_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     apart = apart.select(F.least(one, two)["group"].alias("group_a"), F.greatest(one, two)["group"].alias("group_b"))
     rest = apart.distinct().join(side("a", inside), "group_a").join(side("b", inside), "group_b").where(_possible())
     rest = saved(_ordered(rest.select("a", "b")).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
-    more = similar(docs, rest, width).select("a", "b")
+    more = similar(docs, rest, outlines, width).select("a", "b")
 
     groups = components(links.unionAll(more)).withColumnRenamed("node", "class_id")
     members = sizes.drop("bits").join(classes.drop("bits"), key, "left")

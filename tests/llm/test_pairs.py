@@ -10,7 +10,7 @@ import numpy as np
 from rows import docs, words
 
 from shoplens.llm.near_vectors import build, linked_vectors, links_between
-from shoplens.llm.shingle_join import linked_documents, signature
+from shoplens.llm.shingle_join import least_apart, linked_documents, outline, signature
 from shoplens.llm.work import BATCH_ROWS, saved
 
 
@@ -64,6 +64,18 @@ def test_signatures_never_differ_more_than_the_sets():
         assert differing <= len(np.setxor1d(a, b))
 
 
+def test_outlines_tell_long_sets_apart():
+    draw = np.random.default_rng(4)
+    for size in (1, 50, 5000):
+        values = np.unique(draw.integers(0, 2**63, 3 * size).astype(np.uint64))
+        a, b, near = values[: 2 * size], values[size:], values[: 2 * size + size // 10]
+        for other in (b, near):
+            assert least_apart(outline(a), outline(other)) <= len(np.setxor1d(a, other))
+        if size > 1:
+            # A third of both sets is shared; similar ones differ in at most a ninth of their sizes' sum.
+            assert 9 * least_apart(outline(a), outline(b)) > len(a) + len(b)
+
+
 def test_python_gets_saved_rows_in_small_batches(spark):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
