@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import ts
 
 
+#: The rows that a bucket has of one month are written by so many tasks at most.
+TASKS_PER_MONTH = 4
 #: The part of a hot key that a row belongs to; 0 for other keys.
 KEY_PART = "key_part"
 
@@ -57,12 +59,12 @@ def write_clustered(
     ``sort_cols``), and partitioned by month of ``time_col`` when given.
     Returns the table as read back.
 
-    Rows are first partitioned by their bucket (the same hash Spark uses
-    for buckets) and a spread of ``write_spread`` slots, so each task writes
-    files of few buckets instead of one file per bucket per task, and a
-    bucket holding a very hot key is written by several tasks rather than
-    one.  Every file still holds a single bucket, which is all a bucketed
-    join needs.
+    Each bucket (by the same hash Spark uses) is written by ``write_spread``
+    tasks, which sort their rows, so their memory follows the size of a bucket
+    divided by that number.  A task takes some of the months of one bucket, so
+    there are few files, and a bucket holding a very hot key is written by
+    several tasks rather than one.  Every file still holds a single bucket,
+    which is all a bucketed join needs.
 
     ``hot`` lists keys with very many rows, as ``hot_keys`` finds them.  Their
     rows are dealt over several buckets by a column ``key_part``; a table they
@@ -87,8 +89,11 @@ def write_clustered(
             part = F.pmod(F.hash(*df.columns), parts)
         data = data.withColumn(KEY_PART, part).drop("parts")
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    spread = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(max(1, write_spread)))
-    data = data.repartition(buckets * max(1, write_spread), bucket, spread)
+    tasks = max(1, write_spread)
+    spread = F.hash(*[F.col(c) for c in df.columns])
+    if time_col is not None:
+        spread = F.pmod(F.hash(month_column(time_col)), F.lit(tasks)) + F.pmod(spread, F.lit(TASKS_PER_MONTH))
+    data = data.repartitionById(buckets * tasks, (bucket * tasks + F.pmod(spread, F.lit(tasks))).cast("int"))
     writer = data.write.mode("errorifexists").format("parquet").option("path", path)
     if writer_parts:
         writer = writer.partitionBy(*writer_parts)

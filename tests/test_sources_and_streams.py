@@ -327,3 +327,12 @@ def test_refunds_and_lines_are_quarantined_with_their_reason(spark, scratch):
     assert reasons == {8: "order_mismatch", 9: "unknown_line"}
     lines = spark.read.parquet(loading.quarantine_path(out, "order_items")).collect()
     assert [(r["order_item_id"], r["reason"]) for r in lines] == [(3, "unknown_order")]
+
+
+def test_each_writer_takes_an_equal_part_of_a_bucket(spark, scratch):
+    moment = F.expr("timestamp_ntz'2020-01-15' + make_interval(0, cast(id % 48 as int))").alias("created_at")
+    rows = spark.range(48_000).select(F.col("id").alias("website_session_id"), moment)
+    table = layout.write_clustered(rows, f"{scratch}/t", "website_session_id", 1, "created_at", write_spread=16)
+    writer = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    sizes = [r["count"] for r in table.groupBy(writer).count().collect()]
+    assert sum(sizes) == 48_000 and len(sizes) == 16 and max(sizes) < 2 * 48_000 / 16
