@@ -217,3 +217,15 @@ def test_a_feature_may_have_thousands_of_values(spark):
     scored = models.fit_logistic_probability(data, "label", ["page"]).groupBy("page").agg(F.max("probability"))
     found = {int(page[6:]) % 10 == 0: p for page, p in scored.collect()}
     assert found[True] < 0.05 and abs(found[False] - 0.5) < 0.05
+
+
+def test_passes_over_a_few_feature_values_take_few_tasks(spark):
+    data = spark.range(2000).select((F.col("id") % 3).alias("level"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    spark.sparkContext.setJobGroup("few-tasks", "fit")
+    try:
+        assert models.fit_logistic_probability(data, "label", ["level"]).count() == 2000
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-tasks") for s in tracker.getJobInfo(job).stageIds]
+    assert np.median([s.numTasks for s in stages if s]) == 1
