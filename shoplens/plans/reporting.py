@@ -80,10 +80,15 @@ REPORTS: dict[str, Job] = {
 
 
 def clean_feeds(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
-    """Write every feed without its repeated rows, for all reports of a run."""
+    """Write every feed without its repeated rows, for all reports of a run.
+
+    Rows are in the order of their ids, as they arrived.  So the hits of a visit
+    are together, and the reports reduce them before anything moves.
+    """
 
     def write(name: str) -> None:
         feed = without_repeats(read_feed(spark, tables_dir, name), KEYS[name])
+        feed = feed.repartitionByRange(KEYS[name]).sortWithinPartitions(KEYS[name])
         feed.write.mode("errorifexists").parquet(table_path(target_dir, name))
 
     with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:

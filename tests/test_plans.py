@@ -4,7 +4,9 @@ join pairs every row with every row."""
 from __future__ import annotations
 
 import pytest
+from builders import frame
 from compare import assert_rows_close, normalized
+from pyspark.sql import functions as F
 
 from shoplens.operators import visitors
 from shoplens.plans import jobs, reporting
@@ -107,3 +109,18 @@ def test_a_failed_report_fails_the_batch(spark, tiny, scratch):
     chosen = {"orders_between": reporting.REPORTS["orders_between"], "broken": broken}
     with pytest.raises(Exception):
         reporting.run_reports(spark, tiny, scratch, chosen)
+
+
+def test_clean_feeds_keep_the_order_of_ids(spark, scratch):
+    rows = [{KEYS["website_pageviews"]: k, "website_session_id": k // 3} for k in range(500)]
+    for name in KEYS:
+        feed = frame(spark, name, rows + rows[:9] if name == "website_pageviews" else [])
+        feed.write.parquet(table_path(f"{scratch}/feeds", name))
+    reporting.clean_feeds(spark, f"{scratch}/feeds", f"{scratch}/clean")
+    clean = spark.read.parquet(table_path(f"{scratch}/clean", "website_pageviews"))
+    files = clean.select(F.input_file_name(), KEYS["website_pageviews"]).collect()
+    ids = {}
+    for file, key in files:
+        ids.setdefault(file, []).append(key)
+    assert all(keys == list(range(keys[0], keys[0] + len(keys))) for keys in ids.values())
+    assert sorted(sum(ids.values(), [])) == list(range(500))
