@@ -248,8 +248,13 @@ def _sizes_fit() -> Column:
 
 
 def _possible() -> Column:
-    """Whether sizes and signatures leave the similarity of ``a`` and ``b`` open."""
-    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(_SIGNATURE_LONGS))
+    """Whether sizes and signatures leave the similarity of ``a`` and ``b`` open.
+
+    The bits are counted by functions of arrays: with a term for each number, the
+    joins' generated code is so large that compiling it takes 300 MB of an executor.
+    """
+    differing = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
     return _sizes_fit() & ((OF_ALL + LEAST_SHARED) * apart <= (OF_ALL - LEAST_SHARED) * (F.col("n_a") + F.col("n_b")))
 
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 from rows import docs, words
 
+from shoplens.llm import shingle_join
 from shoplens.llm.near_vectors import build, linked_vectors, links_between
 from shoplens.llm.shingle_join import least_apart, linked_documents, outline, signature
 from shoplens.llm.work import BATCH_ROWS, saved
@@ -28,6 +29,17 @@ def shingle_set(text):
     return {tuple(parts[k : k + 5]) for k in range(max(1, len(parts) - 4))} if parts else set()
 
 
+def test_joins_by_signatures_generate_little_code(spark, capsys):
+    sets = [np.arange(first, first + 100, dtype=np.uint64) for first in (0, 5, 60)]
+    rows = [(k, 1, len(x), signature(x).tolist()) for k, x in enumerate(sets)]
+    one, two = (spark.createDataFrame(rows, f"{x} long, shingle int, n_{x} long, bits_{x} array<long>") for x in "ab")
+    pairs = one.hint("merge").join(two, "shingle").where("a < b").where(shingle_join._possible()).select("a", "b")
+    assert [tuple(row) for row in pairs.collect()] == [(0, 1)]
+    pairs.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) < 1000
+
+
 def test_linked_documents_are_those_of_all_pairs(spark):
     draw, texts = random.Random(5), [None, "", " \t", "one", "One", "two words", "é à", "é à"]
     for seed in range(12):
