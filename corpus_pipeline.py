@@ -3,6 +3,9 @@
 Each stage is a function ``(spark, docs, tables_dir)`` that returns a
 DataFrame.  ``run`` writes every stage's result to the cluster's shared folder
 and reads it back as the next one's documents.
+
+Stages let the session hand Python few rows at a time, and this stays so, because
+their results are computed only when someone uses them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import leaks, packing, repeats, shingle_join, toxicity
-from shoplens.llm.work import saved
+from shoplens.llm.work import saved, use_small_batches
 from shoplens.sources.readers import table_path
 
 
@@ -23,6 +26,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labelled ones finds toxic."""
+    use_small_batches(spark)
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
     model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
     judged = toxicity.score(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text"), model)
@@ -55,17 +59,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Every row and column stays, also where a text becomes empty.
     """
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest")
+    use_small_batches(spark)
     found = repeats.remove_repeats(docs.select("doc_id", "text", rest))
     return found.select(*("text" if c == "text" else f"rest.`{c}`" for c in docs.columns))
 
 
 def cut_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut the passages that match benchmark items out of the documents."""
+    use_small_batches(spark)
     return leaks.without_leaks(docs, _table(spark, tables_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the remaining documents' tokens in training sequences."""
+    use_small_batches(spark)
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 

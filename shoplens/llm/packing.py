@@ -178,6 +178,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
             done += placed
         if done:
             yield batch(done)
-        words.clear()  # The process goes on to other tasks.
+        # The process goes on to other tasks.
+        words.clear()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(place, PIECES)

@@ -72,10 +72,12 @@ class Words(NamedTuple):
         squares = sum(np.maximum(sizes - end, 0) * GAP ** (2 * end - 4) for _, end in combinations(range(1, SPAN), 2))
         return np.sqrt(np.maximum(squares, 1))
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The product of each word's triples and the slots' weights."""
+    def scores(self, weights: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The product of each word's triples and the slots' weights.  ``rows`` tells
+        which of the weights each slot has, else each has its own."""
         total = np.zeros((self.count, *weights.shape[1:]), np.float64)
         for owner, slot, weight in self.triples():
+            slot = slot if rows is None else rows[slot]
             if weights.ndim == 1:
                 total += weight * np.bincount(owner, weights[slot], self.count)
             elif len(owner):
@@ -104,8 +106,7 @@ class Model(NamedTuple):
 
 def _machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, both classes
-    weighing the same; the last weight is the bias."""
-    features = np.c_[features, np.ones(len(features))]
+    weighing the same.  The last feature is 1, and its weight is the bias."""
     sign, share = np.where(toxic, 1.0, -1.0), np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weights, inside = np.zeros(features.shape[1]), np.ones(len(features), bool)
     for _ in range(30):
@@ -172,17 +173,24 @@ def fit(words: list[bytes], toxic: np.ndarray) -> Model:
         few, disguised = insults[: LANDMARKS // 4], _disguised(insults)
         marks = [*few, *disguised[:: max(1, -(-len(disguised) // (LANDMARKS // 4)))]]
         landmarks = Words.of([*marks, *(others[i] for i in negatives[-(LANDMARKS - len(marks)) :])])
-        slots = np.zeros((_SLOTS, landmarks.count), np.float32)
+        # Few slots have triples of landmarks; the others share an empty row.
+        used = np.unique(np.concatenate([slot for _, slot, _ in landmarks.triples()]))
+        rows = np.full(_SLOTS, len(used), np.int32)
+        rows[used] = np.arange(len(used))
+        slots = np.zeros((len(used) + 1, landmarks.count), np.float32)
         lengths = landmarks.lengths()
         for owner, slot, weight in landmarks.triples():
-            np.add.at(slots, (slot, owner), weight / lengths[owner])
-        values, vectors = np.linalg.eigh(landmarks.scores(slots))
+            np.add.at(slots, (rows[slot], owner), weight / lengths[owner])
+        values, vectors = np.linalg.eigh(landmarks.scores(slots, rows))
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
         positives = [*insults, *disguised]
         examples = [*positives, *(others[i] for i in negatives)]
-        near = np.concatenate([Words.of(examples[at : at + 500]).scores(slots) for at in range(0, len(examples), 500)])
-        weights = _machine(near @ root, np.arange(len(examples)) < len(positives))
-        model = never._replace(weights=slots @ (root @ weights[:-1]).astype(np.float32), bias=float(weights[-1]))
+        near = np.concatenate([Words.of(examples[at : at + 500]).scores(slots, rows) for at in range(0, len(examples), 500)])
+        near = np.c_[near @ root, np.ones(len(near))]
+        weights = _machine(near, np.arange(len(examples)) < len(positives))
+        shares = (root @ weights[:-1]).astype(np.float32)
+        parts = [slots[rows[at : at + 4096]] @ shares for at in range(0, _SLOTS, 4096)]
+        model = never._replace(weights=np.concatenate(parts), bias=float(weights[-1]))
         del slots, near  # The largest arrays, before the next round makes its own.
         # Next, the harmless words that look worst, and other words of toxic documents that look toxic.
         hardest = np.argsort(_scores(others, model.weights))[-NEGATIVES // 4 :]
